@@ -6,6 +6,12 @@ are range-partitioned on the order instead. Each partition is numbered
 locally in sorted order, and the partition's offset is the running total of
 the row counts of all earlier partitions. The offsets table has one row per
 partition, so its size is bounded by the partition count, not the data.
+
+The range-partitioned rows are used twice (for the counts and for the ids),
+and range bounds come from sampling, which can differ between two
+evaluations of an input whose row order is not fixed. They are therefore
+materialised once with a reliable checkpoint in the shared folder, so both
+uses, and any recomputation after a lost executor, see the same partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import sized_join
-from reelhouse.session import shuffle_partitions
+from reelhouse.session import shared_root, shuffle_partitions
 
 _PART = "__part"
 _LOCAL = "__local"
@@ -24,6 +30,16 @@ _OFFSET = "__offset"
 _LOCAL_MASK = (1 << 33) - 1
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the session's shared checkpoint folder, which a
+    cluster sets in ``spark.checkpoint.dir``.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def assign_dense_ids(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -42,8 +58,10 @@ def assign_dense_ids(
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # monotonically_increasing_id keeps the partition index in its upper bits
     # and the row's place within the partition in its lower 33 bits.
-    tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))
+    tagged = materialize(
+        ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
+            _LOCAL, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))
+        )
     )
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -72,7 +90,7 @@ def assign_ranks(
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(_PART)

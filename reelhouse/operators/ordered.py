@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.keys import materialize
 from reelhouse.session import shuffle_partitions
 
 _PART = "__part"
@@ -25,7 +26,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     as before each other.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, order_col).withColumn(_PART, F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, order_col).withColumn(_PART, F.spark_partition_id()))
     per_part = ranged.groupBy(_PART).agg(F.max(value_col).alias("__pmax"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_part.select(_PART, F.max("__pmax").over(earlier).alias("__carry"))
@@ -37,3 +38,24 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     joined = ranged.join(before_key, [_PART, order_col]).join(F.broadcast(carried), _PART)
     prev = F.greatest(F.col("__local"), F.col("__carry"))
     return joined.withColumn(out, prev).drop(_PART, "__local", "__carry")
+
+
+def exclusive_running_sum(df: DataFrame, order: list[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one in ``order``.
+
+    ``order`` must be unique per row. Ranges of rows are summed per
+    partition; each row adds its partition's offset to a running sum inside
+    its own partition.
+    """
+    n = partitions or shuffle_partitions(df.sparkSession)
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(_PART)
+        .agg(F.sum(value).alias("__psum"))
+        .select(_PART, F.coalesce(F.sum("__psum").over(earlier), F.lit(0)).alias("__offset"))
+    )
+    inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    joined = local.join(F.broadcast(offsets), _PART)
+    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(_PART, "__offset", "__local")

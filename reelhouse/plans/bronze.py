@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import parsing as P
-from reelhouse.operators.keys import assign_dense_ids
+from reelhouse.operators.joins import sized_join
+from reelhouse.operators.ordered import exclusive_running_sum
 from reelhouse.schemas import RECORD_FIELDS
 
 
@@ -15,13 +16,34 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return records.select("load_id", "pos", *[F.col(f"result.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-def number_records(flat: DataFrame) -> DataFrame:
+# Positions per numbering bucket: a load is cut into blocks of this many
+# positions, so no window ever holds more than one block, however large a
+# load is.
+POSITIONS_PER_BLOCK = 65_536
+
+
+def number_records(flat: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
     """Add ``id``: the 1-based place of each row in ``(load_id, pos)`` order.
 
-    Ids are dense; a row delivered twice takes two consecutive ids. The rank
-    field plays no part. Done with range partitioning, never in one task.
+    Ids are dense; a row delivered twice takes two consecutive ids (its
+    copies are identical, so which copy takes which does not matter). The
+    rank field plays no part.
+
+    Rows are counted per block ``(load_id, pos div block)``, a partial
+    aggregate; a running total over the blocks (one row per block, far fewer
+    than records) gives each block's first id; inside a block ids follow
+    ``row_number`` by ``pos``. Every step is deterministic, so a recomputed
+    task gives the same ids.
     """
-    return assign_dense_ids(flat, ["load_id", "pos"], id_col="id").withColumn("id", F.col("id").cast("int"))
+    blk = F.floor(F.col("pos") / F.lit(block)).cast("bigint")
+    with_blk = flat.withColumn("__blk", blk)
+    counts = with_blk.groupBy("load_id", "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    starts = exclusive_running_sum(counts, ["load_id", "__blk"], "__n", "__start").drop("__n")
+    starts = starts.withColumnRenamed("load_id", "__sl").withColumnRenamed("__blk", "__sb")
+    joined = sized_join(with_blk, starts, ["load_id", "__blk"], ["__sl", "__sb"], "inner").drop("__sl", "__sb")
+    within = Window.partitionBy("load_id", "__blk").orderBy("pos")
+    numbered = joined.withColumn("id", (F.col("__start") + F.row_number().over(within)).cast("int"))
+    return numbered.drop("__blk", "__start")
 
 
 def parse_fields(flat: DataFrame, keep: tuple[str, ...] = ("load_id", "pos")) -> DataFrame:
