@@ -23,7 +23,7 @@ TABLES = (
 )
 
 
-def data_dir(scale: str) -> str:
+def _data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
