@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import sized_join
 from reelhouse.session import shared_root, shuffle_partitions
+from reelhouse.sources.warehouse import new_run_id
 
 _PART = "__part"
 _LOCAL = "__local"
@@ -31,13 +32,22 @@ _LOCAL_MASK = (1 << 33) - 1
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it to the shared folder and read it back.
 
-    The checkpoint goes to the session's shared checkpoint folder, which a
-    cluster sets in ``spark.checkpoint.dir``.
+    This cuts the lineage like a reliable checkpoint, in one job and as
+    columnar Parquet: every later use, and any recomputation after a lost
+    executor, reads the same rows in the same partitions. The folder is the
+    session's shared checkpoint folder (``spark.checkpoint.dir`` on a
+    cluster), under ``reelhouse/_work``.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/reelhouse/_work/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# Largest row count numbered or ranked in a single task, after measuring.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def assign_dense_ids(
@@ -46,16 +56,25 @@ def assign_dense_ids(
     id_col: str = "id",
     start: int = 1,
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``id_col``: ``start`` for the first row in ``order``, then +1 per row.
 
     Rows that tie on ``order`` take consecutive ids in an unspecified order,
     so pass a total order where ties would matter. The result is a bigint.
+
+    The input is materialised once and counted. Up to ``single_task_rows``
+    rows are numbered by one window; above that, by range partitions and
+    per-partition offsets, so no task holds more than its range.
     """
     spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    base = materialize(df)
+    if base.count() <= single_task_rows:
+        w = Window.orderBy(*keys)
+        return base.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
+    n = partitions or shuffle_partitions(spark)
+    ranged = base.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # monotonically_increasing_id keeps the partition index in its upper bits
     # and the row's place within the partition in its lower 33 bits.
     tagged = materialize(
@@ -81,16 +100,21 @@ def assign_ranks(
     order: Sequence[Column],
     rank_col: str = "place",
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``rank_col``: 1 plus the number of rows strictly before the row in ``order``.
 
-    Rows equal in every order key share a rank, as SQL ``rank()``. Range
-    partitioning sends equal keys to one partition, so each partition is
-    ranked on its own and shifted by the row counts of earlier partitions.
+    Rows equal in every order key share a rank, as SQL ``rank()``. A measured
+    small input is ranked by one window. Otherwise range partitioning sends
+    equal keys to one partition, so each partition is ranked on its own and
+    shifted by the row counts of earlier partitions.
     """
     spark = df.sparkSession
+    base = materialize(df)
+    if base.count() <= single_task_rows:
+        return base.withColumn(rank_col, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or shuffle_partitions(spark)
-    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    ranged = materialize(base.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(_PART)

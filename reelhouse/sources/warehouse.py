@@ -25,6 +25,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,14 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row count of each table, all in one job."""
+    if not tables:
+        return {}
+    counted = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    return {r["t"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), counted).collect()}
+
+
 class Warehouse:
     """Bronze, silver and gold tables under one root folder."""
 
@@ -195,14 +204,15 @@ class Stage:
         return self.warehouse.spark.read.parquet(self.tables[name])
 
     def check(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, int]:
-        """Count each check's violation rows; returns the non-zero counts."""
-        failures = {}
-        for name, check in checks.items():
-            df = check() if callable(check) else check
-            n = df.count()
-            if n:
-                failures[name] = n
-        return failures
+        """Count each check's violation rows in one job; returns the non-zero counts."""
+        if not checks:
+            return {}
+        counted = [
+            (check() if callable(check) else check).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n")
+            for name, check in checks.items()
+        ]
+        rows = reduce(lambda a, b: a.unionByName(b), counted).collect()
+        return {r["check"]: r["n"] for r in rows if r["n"]}
 
     def publish(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]] | None = None) -> None:
         """Publish if every check is empty; otherwise remove this run's files and raise."""
