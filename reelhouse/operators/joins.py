@@ -14,10 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast to every executor, in rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Copies of the lookup side when it is too large to broadcast.
-DEFAULT_SALTS = 16
+from reelhouse.session import BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS, DEFAULT_SALTS, SALTS_KEY, int_setting
 
 _SALT = "__salt"
 
@@ -33,14 +30,15 @@ def sized_join(
     big_keys: Sequence[str],
     small_keys: Sequence[str],
     how: str = "left",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salts: int = DEFAULT_SALTS,
+    broadcast_rows: int | None = None,
+    salts: int | None = None,
     salt_by: Sequence[str] = (),
     null_safe: bool = False,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_keys == small_keys``.
 
-    ``small`` is broadcast if it has at most ``broadcast_rows`` rows. Above
+    ``small`` is broadcast if it has at most ``broadcast_rows`` rows (by
+    default the session's ``spark.reelhouse.broadcastRows``). Above
     that, both sides are shuffled; with ``salt_by`` columns (which should
     nearly identify a row of ``big``), ``big`` rows of one key are spread
     over ``salts`` tasks and ``small`` is replicated to match. The join type
@@ -51,6 +49,11 @@ def sized_join(
     def eq(left, right):
         return left.eqNullSafe(right) if null_safe else left == right
 
+    spark = big.sparkSession
+    if broadcast_rows is None:
+        broadcast_rows = int_setting(spark, BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS)
+    if salts is None:
+        salts = int_setting(spark, SALTS_KEY, DEFAULT_SALTS)
     cond = [eq(big[b], small[s]) for b, s in zip(big_keys, small_keys)]
     if measured_rows(small, broadcast_rows) <= broadcast_rows:
         return big.join(F.broadcast(small), cond, how)

@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import sized_join
-from reelhouse.session import shared_root, shuffle_partitions
+from reelhouse.session import (
+    DEFAULT_SINGLE_TASK_ROWS,
+    SINGLE_TASK_ROWS_KEY,
+    int_setting,
+    shared_root,
+    shuffle_partitions,
+)
 from reelhouse.sources.warehouse import new_run_id
 
 _PART = "__part"
@@ -46,8 +52,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Largest row count numbered or ranked in a single task, after measuring.
-SINGLE_TASK_ROWS = 1_000_000
+def single_task_limit(spark, given: int | None) -> int:
+    """Largest measured row count handled by one window (see the session settings)."""
+    return given if given is not None else int_setting(spark, SINGLE_TASK_ROWS_KEY, DEFAULT_SINGLE_TASK_ROWS)
 
 
 def assign_dense_ids(
@@ -56,7 +63,7 @@ def assign_dense_ids(
     id_col: str = "id",
     start: int = 1,
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``id_col``: ``start`` for the first row in ``order``, then +1 per row.
 
@@ -70,7 +77,7 @@ def assign_dense_ids(
     spark = df.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     base = materialize(df)
-    if base.count() <= single_task_rows:
+    if base.count() <= single_task_limit(spark, single_task_rows):
         w = Window.orderBy(*keys)
         return base.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
     n = partitions or shuffle_partitions(spark)
@@ -100,7 +107,7 @@ def assign_ranks(
     order: Sequence[Column],
     rank_col: str = "place",
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1 plus the number of rows strictly before the row in ``order``.
 
@@ -111,7 +118,7 @@ def assign_ranks(
     """
     spark = df.sparkSession
     base = materialize(df)
-    if base.count() <= single_task_rows:
+    if base.count() <= single_task_limit(spark, single_task_rows):
         return base.withColumn(rank_col, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or shuffle_partitions(spark)
     ranged = materialize(base.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.keys import SINGLE_TASK_ROWS, materialize
+from reelhouse.operators.keys import materialize, single_task_limit
 from reelhouse.session import shuffle_partitions
 
 _PART = "__part"
@@ -27,7 +27,7 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     one is range-partitioned.
     """
     base = materialize(df)
-    if base.count() <= SINGLE_TASK_ROWS:
+    if base.count() <= single_task_limit(df.sparkSession, None):
         keyed_small = base.groupBy(order_col).agg(F.max(value_col).alias("__kmax"))
         strictly_small = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         prior = keyed_small.select(order_col, F.max("__kmax").over(strictly_small).alias(out))
@@ -55,7 +55,7 @@ def exclusive_running_sum(df: DataFrame, order: list[str], value: str, out: str,
     its own partition.
     """
     base = materialize(df)
-    if base.count() <= SINGLE_TASK_ROWS:
+    if base.count() <= single_task_limit(df.sparkSession, None):
         before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return base.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("bigint"))
     n = partitions or shuffle_partitions(df.sparkSession)
