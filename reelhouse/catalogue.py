@@ -401,9 +401,10 @@ def silver_bridges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_from_records(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
+    """The seven silver tables built and written (unchecked, unpublished) for a gold query."""
     stage = new_warehouse(spark, job).stage("silver")
     try:
-        return refresh.build_silver(stage, _flat(spark, folder))
+        return refresh.build_silver(stage, _flat(spark, folder), publish=False)
     except BaseException:
         stage.discard()
         raise

@@ -203,6 +203,18 @@ class Stage:
     def read(self, name: str) -> DataFrame:
         return self.warehouse.spark.read.parquet(self.tables[name])
 
+    def write_all(self, builders: Mapping[str, Callable[[], DataFrame]], threads: int = 4) -> dict[str, DataFrame]:
+        """Build and write independent tables at the same time; returns them read back.
+
+        Each table is its own Spark job, so small stages of different tables
+        overlap instead of leaving executors idle between jobs.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(builders)))) as pool:
+            futures = {name: pool.submit(lambda n=name, b=build: self.write(n, b())) for name, build in builders.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def check(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, int]:
         """Count each check's violation rows in one job; returns the non-zero counts."""
         if not checks:
