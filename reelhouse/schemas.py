@@ -87,3 +87,40 @@ MART_COLUMNS: tuple[str, ...] = (
     "median_gross_revenue_usd",
     "gross_given",
 )
+
+
+# Declared types of the stored tables, by layer. Keys and references are
+# checked by ``reelhouse.plans.checks`` and the stage checks of each job.
+TABLE_SPECS: dict[str, dict[str, str]] = {
+    "bronze": {
+        "ingestion_metadata": "load_id bigint, source string, loaded_at timestamp, row_count int",
+    },
+    "silver": {
+        "directors": "id int, director string",
+        "certificates": "id int, certificate string",
+        "stars": "id int, star string",
+        "genres": "id int, genre string",
+        "ranked_media": ", ".join(f"{c} {t}" for c, t in FACT_TYPES),
+        "media_stars": "media_id int, star_id int",
+        "media_genres": "media_id int, genre_id int",
+    },
+    "gold": {
+        "media_flat_mart": (
+            "id int, rank int, title string, released_year int, poster_link string, certificate string, "
+            "runtime_minutes int, genre string, viewer_rating decimal(2,1), overview string, meta_score int, "
+            "director string, star string, no_of_votes int, gross_revenue_usd int, "
+            "median_gross_revenue_usd double, gross_given boolean"
+        ),
+        "directors": "id int, director string",
+        "director_metrics": "director_id int, mean_gross_revenue_usd int, mean_viewer_rating decimal(2,1), mean_meta_score int",
+        "genre_metrics": (
+            "genre_id int, genre string, mean_runtime_minutes int, total_gross_revenue_usd bigint, "
+            "median_viewer_rating decimal(2,1), median_meta_score int, total_votes bigint, genre_count_in_dataset int"
+        ),
+    },
+}
+
+
+def table_schema(layer: str, table: str) -> T.StructType:
+    """The declared schema of a stored table (needs an active session to parse)."""
+    return T.StructType.fromDDL(TABLE_SPECS[layer][table])

@@ -29,6 +29,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelhouse.schemas import AUDIT_SCHEMA
 
@@ -67,6 +68,9 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isDirectory()]
 
+    def mkdirs(self, p: str) -> None:
+        self._fs(p).mkdirs(self._path(p))
+
     def touch(self, p: str) -> None:
         self._fs(p).create(self._path(p), False).close()
 
@@ -123,6 +127,22 @@ class Warehouse:
     def stage(self, layer: str) -> Stage:
         return Stage(self, layer, new_run_id())
 
+    def create_layers(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> None:
+        """Create the layer folders if they are absent."""
+        for layer in layers:
+            self.fs.mkdirs(self._runs_dir(layer))
+
+    def reset_layer(self, layer: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+        """Publish a run of ``layer`` holding each table empty with its declared schema.
+
+        Readers then see empty typed tables, and ids of the next build start
+        at 1 again. Earlier runs stay on disk untouched.
+        """
+        stage = self.stage(layer)
+        out = {name: stage.write(name, self.spark.createDataFrame([], schema)) for name, schema in schemas.items()}
+        stage.publish()
+        return out
+
     # -- audit log ---------------------------------------------------------
     @property
     def audit_location(self) -> str:

@@ -123,3 +123,30 @@ def test_concurrent_refresh_publishes_complete_runs(spark, data_root):
     out = catalogue.concurrent_refresh(spark, os.path.join(data_root, "sf0.001")).collect()
     assert len(out) == 11
     assert {r["published_runs"] for r in out} == {2}
+
+
+def test_reset_layer_publishes_empty_typed_tables(spark, tmp_path):
+    from reelhouse.schemas import TABLE_SPECS, table_schema
+
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create_layers()
+    assert sorted(os.listdir(tmp_path)) == ["bronze", "gold", "silver"]
+    specs = {name: table_schema("silver", name) for name in TABLE_SPECS["silver"]}
+    wh.reset_layer("silver", specs)
+    for name, schema in specs.items():
+        t = wh.read("silver", name)
+        assert t.count() == 0
+        assert [(f.name, f.dataType) for f in t.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def test_built_tables_match_declared_types(spark, tmp_path, data_root):
+    from reelhouse.schemas import table_schema
+
+    wh = Warehouse(spark, str(tmp_path))
+    records = read_table(spark, os.path.join(data_root, "sf0.001"), "media_records")
+    refresh.full_refresh(wh, records)
+    for layer, names in (("silver", refresh.SILVER_TABLES), ("gold", refresh.GOLD_TABLES)):
+        for name in names:
+            got = [(f.name, f.dataType.simpleString()) for f in wh.read(layer, name).schema]
+            want = [(f.name, f.dataType.simpleString()) for f in table_schema(layer, name)]
+            assert got == want, (layer, name)
