@@ -69,23 +69,17 @@ def repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -
 
 
 def repeats_split(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """``repeats`` for one key column without numbering any key group in one task.
-
-    The first occurrence of each key is found with a partial aggregate (a
-    minimum over the order columns), joined back, and every row that is not
-    that first occurrence is a repeat. Exact copies of the first row in
-    ``order`` are all repeats but one: copies are counted per ``order``
-    position, and all but the first copy are kept.
+    """``repeats`` for one key column without gathering any group in one task.
+
+    Each row gets a row id from its place in the input scan (``df`` must scan
+    a stored table). The first occurrence of each key is the smallest
+    ``(order..., row id)``, found with a partial aggregate, so a key or a
+    group of copies held by a large share of the rows is collapsed on the map
+    side. Every other row is a repeat; of several identical copies of the
+    first row, all but one are repeats. Null keys form one group.
     """
-    first = df.groupBy(F.col(key).alias("__k")).agg(F.min(F.struct(*order)).alias("__first"))
-    # Null keys form one group, so they match with null-safe equality; the
-    # join is salted by the order columns when it cannot be broadcast.
-    joined = sized_join(df, first, [key], ["__k"], how="left", salt_by=list(order), null_safe=True)
-    is_first_pos = F.struct(*[F.col(c) for c in order]) == F.col("__first")
-    later = joined.where(~is_first_pos).drop("__k", "__first")
-    at_first = joined.where(is_first_pos).drop("__k", "__first")
-    # Copies sharing the first position: keep all but one (only repeated rows
-    # need this window, and each window group is one position).
-    w = Window.partitionBy(*order).orderBy(*order)
-    extra_copies = at_first.withColumn("__n", F.row_number().over(w)).where(F.col("__n") > 1).drop("__n")
-    return later.unionByName(extra_copies)
+    keyed = df.withColumn("__uid", F.monotonically_increasing_id())
+    first = keyed.groupBy(F.col(key).alias("__k")).agg(F.min(F.struct(*order, "__uid")).alias("__first"))
+    joined = sized_join(keyed, first, [key], ["__k"], how="left", salt_by=["__uid"], null_safe=True)
+    is_first = F.struct(*[F.col(c) for c in order], F.col("__uid")) == F.col("__first")
+    return joined.where(~is_first).drop("__k", "__first", "__uid")

@@ -16,34 +16,48 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return records.select("load_id", "pos", *[F.col(f"result.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-# Positions per numbering bucket: a load is cut into blocks of this many
-# positions, so no window ever holds more than one block, however large a
-# load is.
-POSITIONS_PER_BLOCK = 65_536
+# Ways the copies of one position are split, so that a position delivered
+# many times never lands in one task.
+COPY_SPLITS = 64
 
 
-def number_records(flat: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
+def number_records(flat: DataFrame, splits: int = COPY_SPLITS) -> DataFrame:
     """Add ``id``: the 1-based place of each row in ``(load_id, pos)`` order.
 
-    Ids are dense; a row delivered twice takes two consecutive ids (its
-    copies are identical, so which copy takes which does not matter). The
+    Ids are dense; copies of a position (a row delivered twice) take
+    consecutive ids, in no particular order since they are identical. The
     rank field plays no part.
 
-    Rows are counted per block ``(load_id, pos div block)``, a partial
-    aggregate; a running total over the blocks (one row per block, far fewer
-    than records) gives each block's first id; inside a block ids follow
-    ``row_number`` by ``pos``. Every step is deterministic, so a recomputed
-    task gives the same ids.
+    Each row gets a split number from its place in the input scan. Rows are
+    counted per ``(load_id, pos, split)`` (a slim partial aggregate); a
+    running total over positions, then over the splits of each position,
+    gives each ``(load_id, pos, split)`` its first id; the records are joined
+    to those starts and numbered by ``row_number`` inside their split. A
+    position copied many times is spread over ``splits`` tasks, and the full
+    records are shuffled once. ``flat`` must scan a stored table (its row
+    order must be the same each time it is read).
     """
-    blk = F.floor(F.col("pos") / F.lit(block)).cast("bigint")
-    with_blk = flat.withColumn("__blk", blk)
-    counts = with_blk.groupBy("load_id", "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    starts = exclusive_running_sum(counts, ["load_id", "__blk"], "__n", "__start").drop("__n")
-    starts = starts.withColumnRenamed("load_id", "__sl").withColumnRenamed("__blk", "__sb")
-    joined = sized_join(with_blk, starts, ["load_id", "__blk"], ["__sl", "__sb"], "inner").drop("__sl", "__sb")
-    within = Window.partitionBy("load_id", "__blk").orderBy("pos")
-    numbered = joined.withColumn("id", (F.col("__start") + F.row_number().over(within)).cast("int"))
-    return numbered.drop("__blk", "__start")
+    split = F.pmod(F.monotonically_increasing_id(), F.lit(splits))
+    with_split = flat.withColumn("__split", split)
+    slim = with_split.groupBy("load_id", "pos", "__split").agg(F.count(F.lit(1)).alias("__n"))
+    per_pos = slim.groupBy("load_id", "pos").agg(F.sum("__n").alias("__n"))
+    pos_start = exclusive_running_sum(per_pos, ["load_id", "pos"], "__n", "__pstart").drop("__n")
+    within_pos = Window.partitionBy("load_id", "pos").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    split_start = (
+        slim.join(pos_start, ["load_id", "pos"])
+        .select(
+            F.col("load_id").alias("__sl"),
+            F.col("pos").alias("__sp"),
+            F.col("__split").alias("__ss"),
+            (F.col("__pstart") + F.coalesce(F.sum("__n").over(within_pos), F.lit(0))).alias("__start"),
+        )
+    )
+    joined = sized_join(with_split, split_start, ["load_id", "pos", "__split"], ["__sl", "__sp", "__ss"], "inner").drop(
+        "__sl", "__sp", "__ss"
+    )
+    inside = Window.partitionBy("load_id", "pos", "__split").orderBy("load_id")
+    numbered = joined.withColumn("id", (F.col("__start") + F.row_number().over(inside)).cast("int"))
+    return numbered.drop("__split", "__start")
 
 
 def parse_fields(flat: DataFrame, keep: tuple[str, ...] = ("load_id", "pos")) -> DataFrame:
