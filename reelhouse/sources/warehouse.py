@@ -22,6 +22,7 @@ re-run of earlier stages.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping
@@ -34,6 +35,17 @@ from pyspark.sql.types import StructType
 from reelhouse.schemas import AUDIT_SCHEMA
 
 MARKER = "_PUBLISHED"
+
+# One lock per audit log location: appends from threads of one application
+# claim ids one at a time. Separate applications rely on the file system's
+# create-if-absent being atomic (as on HDFS).
+_AUDIT_LOCKS: dict[str, threading.Lock] = {}
+_AUDIT_LOCKS_GUARD = threading.Lock()
+
+
+def _audit_lock(location: str) -> threading.Lock:
+    with _AUDIT_LOCKS_GUARD:
+        return _AUDIT_LOCKS.setdefault(location, threading.Lock())
 RUNS = "_runs"
 AUDIT_TABLE = "ingestion_metadata"
 
@@ -186,15 +198,16 @@ class Warehouse:
         Each append writes its own folder, so existing rows are never
         rewritten and concurrent appends do not share files.
         """
-        load_id = self._claim_load_id()
-        stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
-        row = self.spark.range(1).select(
-            F.lit(load_id).cast("bigint").alias("load_id"),
-            F.lit(source).cast("string").alias("source"),
-            stamp.alias("loaded_at"),
-            F.lit(row_count).cast("int").alias("row_count"),
-        )
-        row.coalesce(1).write.parquet(f"{self.audit_location}/load-{load_id:020d}")
+        with _audit_lock(self.audit_location):
+            load_id = self._claim_load_id()
+            stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
+            row = self.spark.range(1).select(
+                F.lit(load_id).cast("bigint").alias("load_id"),
+                F.lit(source).cast("string").alias("source"),
+                stamp.alias("loaded_at"),
+                F.lit(row_count).cast("int").alias("row_count"),
+            )
+            row.coalesce(1).write.parquet(f"{self.audit_location}/load-{load_id:020d}")
         return row
 
 

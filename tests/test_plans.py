@@ -34,14 +34,21 @@ def test_mart_plan_has_no_single_partition_exchange(spark, data_root):
     assert "SinglePartition" not in plan(mart)
 
 
-def test_dimension_plan_has_no_single_partition_exchange_over_records(spark, data_root):
+def test_dimension_plan_on_large_data_keeps_single_partition_steps_per_partition(spark, data_root):
+    from reelhouse.session import SINGLE_TASK_ROWS_KEY
+
     folder = os.path.join(data_root, "sf0.001")
     flat = flatten_records(read_table(spark, folder, "media_records"))
-    p = plan(silver.directors_dimension(flat))
-    # The only single-partition step sums one count per partition.
-    for line in p.splitlines():
-        if "SinglePartition" in line:
-            assert "__part" in p
+    spark.conf.set(SINGLE_TASK_ROWS_KEY, "0")
+    try:
+        lines = plan(silver.directors_dimension(flat)).splitlines()
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS_KEY)
+    singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert singles
+    # Each single-partition exchange gathers one count per range partition.
+    for i in singles:
+        assert "__part" in lines[i + 1]
 
 
 def test_scan_prunes_nested_columns(spark, data_root):
