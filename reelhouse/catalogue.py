@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, unique_violations
-from reelhouse.operators.keys import unique_id_lookup
+from reelhouse.operators.keys import unique_id_lookup, work_scope
 from reelhouse.operators.ordered import running_max_before
 from reelhouse.operators.profiling import column_summary, null_counts, repeats_split, value_counts
 from reelhouse.operators.reshape import rows_where
@@ -56,11 +56,14 @@ def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, f"{shared_root(spark)}/reelhouse/{job}/{new_run_id()}")
 
 
-def _stage_and_publish(spark: SparkSession, job: str, layer: str, tables: dict[str, DataFrame], make_checks) -> dict[str, DataFrame]:
-    """Write ``tables`` into one new stage, check the written copies, publish."""
+def _stage_and_publish(spark: SparkSession, job: str, layer: str, tables: dict, make_checks) -> dict[str, DataFrame]:
+    """Build and write ``tables`` (name to a function returning the DataFrame)
+    into one new stage, check the written copies, publish. Work tables made
+    while building are removed once everything is written."""
     stage = new_warehouse(spark, job).stage(layer)
     try:
-        written = {name: stage.write(name, df) for name, df in tables.items()}
+        with work_scope(spark):
+            written = {name: stage.write(name, build()) for name, build in tables.items()}
         stage.publish(make_checks(written))
     except BaseException:
         stage.discard()
@@ -278,22 +281,22 @@ def profile_genre_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_directors(spark: SparkSession, folder: str) -> DataFrame:
-    t = {"directors": silver.directors_dimension(_flat(spark, folder))}
+    t = {"directors": lambda: silver.directors_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_directors", "silver", t, _dimension_checks("directors", "director"))["directors"]
 
 
 def dim_certificates(spark: SparkSession, folder: str) -> DataFrame:
-    t = {"certificates": silver.certificates_dimension(_flat(spark, folder))}
+    t = {"certificates": lambda: silver.certificates_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_certificates", "silver", t, _dimension_checks("certificates", "certificate"))["certificates"]
 
 
 def dim_stars(spark: SparkSession, folder: str) -> DataFrame:
-    t = {"stars": silver.stars_dimension(_flat(spark, folder))}
+    t = {"stars": lambda: silver.stars_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_stars", "silver", t, _dimension_checks("stars", "star"))["stars"]
 
 
 def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
-    t = {"genres": silver.genres_dimension(_flat(spark, folder))}
+    t = {"genres": lambda: silver.genres_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_genres", "silver", t, _dimension_checks("genres", "genre"))["genres"]
 
 
@@ -301,10 +304,10 @@ def silver_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """All four dimensions written and published together, as tagged rows."""
     flat = _flat(spark, folder)
     t = {
-        "directors": silver.directors_dimension(flat),
-        "certificates": silver.certificates_dimension(flat),
-        "stars": silver.stars_dimension(flat),
-        "genres": silver.genres_dimension(flat),
+        "directors": lambda: silver.directors_dimension(flat),
+        "certificates": lambda: silver.certificates_dimension(flat),
+        "stars": lambda: silver.stars_dimension(flat),
+        "genres": lambda: silver.genres_dimension(flat),
     }
 
     def make_checks(w):
@@ -539,9 +542,11 @@ def publish_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_mart(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    mart = gold.flat_mart(
-        m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"]
-    )
+    def mart():
+        return gold.flat_mart(
+            m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"]
+        )
+
     written = _stage_and_publish(spark, "flat_mart", "gold", {"media_flat_mart": mart}, lambda t: {})
     return written["media_flat_mart"]
 
@@ -567,13 +572,13 @@ def null_key_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_directors(spark: SparkSession, folder: str) -> DataFrame:
     names = read_table(spark, folder, "director_names").select("id", "director")
-    written = _stage_and_publish(spark, "gold_directors", "gold", {"directors": names}, lambda t: {})
+    written = _stage_and_publish(spark, "gold_directors", "gold", {"directors": lambda: names}, lambda t: {})
     return written["directors"]
 
 
 def director_metrics(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    t = {"directors": m["director_names"].select("id", "director"), "director_metrics": gold.director_metrics(m["title_facts"])}
+    t = {"directors": lambda: m["director_names"].select("id", "director"), "director_metrics": lambda: gold.director_metrics(m["title_facts"])}
 
     def make_checks(w):
         return {
@@ -591,7 +596,7 @@ def director_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    t = {"genre_metrics": gold.genre_metrics(m["title_facts"], m["title_genres"], m["genre_names"])}
+    t = {"genre_metrics": lambda: gold.genre_metrics(m["title_facts"], m["title_genres"], m["genre_names"])}
 
     def make_checks(w):
         return {"genre_metrics:primary_key": key_violations(w["genre_metrics"], ["genre_id"])}
@@ -602,7 +607,7 @@ def genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def gold_director_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Gold directors and director metrics published together; none on a failed check."""
     m = _model(spark, folder)
-    t = {"directors": m["director_names"].select("id", "director"), "director_metrics": gold.director_metrics(m["title_facts"])}
+    t = {"directors": lambda: m["director_names"].select("id", "director"), "director_metrics": lambda: gold.director_metrics(m["title_facts"])}
 
     def make_checks(w):
         return {

@@ -242,10 +242,14 @@ class Stage:
         Each table is its own Spark job, so small stages of different tables
         overlap instead of leaving executors idle between jobs.
         """
+        import contextvars
         from concurrent.futures import ThreadPoolExecutor
 
         with ThreadPoolExecutor(max_workers=max(1, min(threads, len(builders)))) as pool:
-            futures = {name: pool.submit(lambda n=name, b=build: self.write(n, b())) for name, build in builders.items()}
+            futures = {
+                name: pool.submit(contextvars.copy_context().run, lambda n=name, b=build: self.write(n, b()))
+                for name, build in builders.items()
+            }
             return {name: f.result() for name, f in futures.items()}
 
     def check(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, int]:
