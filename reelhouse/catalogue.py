@@ -272,6 +272,23 @@ def preview_records(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return _flat(spark, folder).orderBy("load_id", "pos").limit(n)
 
 
+def load_rank_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: how many records carry a rank other than their payload place (``pos + 1``).
+
+    Fact ids follow payload order, not rank, because some loads list records
+    out of rank order; this shows which loads do. A rank that is not a whole
+    number counts as out of order.
+    """
+    flat = _flat(spark, folder)
+    rank = F.col("rank").try_cast("bigint")
+    off = rank.isNull() | (rank != F.col("pos") + 1)
+    return (
+        flat.groupBy("load_id")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(off).alias("rank_mismatches"))
+        .withColumn("in_rank_order", F.col("rank_mismatches") == 0)
+    )
+
+
 def profile_genre_items(spark: SparkSession, folder: str) -> DataFrame:
     items = silver.genre_items(_flat(spark, folder))
     return items.groupBy("genre").agg(F.count(F.lit(1)).alias("item_count")).orderBy(F.desc("item_count"), "genre")
@@ -589,6 +606,13 @@ def director_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _stage_and_publish(spark, "director_metrics", "gold", t, make_checks)["director_metrics"]
 
 
+def star_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per star of the title-star bridge: titles, mean revenue and critic score
+    (halves to even) and the exact mean rating rounded once, halves up."""
+    m = _model(spark, folder)
+    return gold.member_metrics(m["title_facts"], m["title_stars"], "star_id", m["star_names"], "star")
+
+
 def director_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return gold.director_leaderboard(m["title_facts"], m["director_names"])

@@ -147,6 +147,25 @@ def director_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
+def member_metrics(facts: DataFrame, bridge: DataFrame, member_col: str, names: DataFrame, name_col: str) -> DataFrame:
+    """Per member of a bridge (a star, say): its name, the number of bridge
+    rows joined to titles, and the director-metric means over those titles.
+
+    Each bridge row counts, so a repeated pair counts twice; bridge rows of
+    unknown titles are left out.
+    """
+    cols = facts.select(F.col("id").alias("__id"), "gross_revenue_usd", "viewer_rating", "meta_score")
+    rows = bridge.select("media_id", member_col).join(cols, F.col("media_id") == F.col("__id")).drop("__id")
+    per_member = rows.groupBy(member_col).agg(
+        F.count(F.lit(1)).alias("titles"),
+        mean_half_even_int("gross_revenue_usd").alias("mean_gross_revenue_usd"),
+        mean_half_up_decimal("viewer_rating", 2, 1).alias("mean_viewer_rating"),
+        mean_half_even_int("meta_score").alias("mean_meta_score"),
+    )
+    named = sized_join(per_member, _names(names, name_col, "__nid", name_col), [member_col], ["__nid"], "left").drop("__nid")
+    return named.select(member_col, name_col, "titles", "mean_gross_revenue_usd", "mean_viewer_rating", "mean_meta_score")
+
+
 def director_leaderboard(facts: DataFrame, director_names: DataFrame) -> DataFrame:
     """Director metrics with names and a shared ``place``: by rounded mean
     rating, then mean revenue, both descending with nulls last."""
