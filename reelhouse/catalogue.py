@@ -19,7 +19,7 @@ from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, unique_violations
 from reelhouse.operators.keys import unique_id_lookup, work_scope
 from reelhouse.operators.ordered import running_max_before
-from reelhouse.operators.profiling import column_summary, null_counts, repeats_split, value_counts
+from reelhouse.operators.profiling import column_summary, null_counts, repeats, value_counts
 from reelhouse.operators.reshape import rows_where
 from reelhouse.plans import bronze, checks, gold, refresh, silver
 from reelhouse.plans.bronze import number_records
@@ -249,7 +249,7 @@ def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     flat = _flat(spark, folder).select("load_id", "pos", "Series_Title")
-    return repeats_split(flat, "Series_Title", ["load_id", "pos"])
+    return repeats(flat, "Series_Title", ["load_id", "pos"])
 
 
 def title_lookup(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:

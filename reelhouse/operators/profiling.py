@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import sized_join
@@ -56,20 +56,9 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Every row whose ``keys`` equal those of an earlier row in ``order``.
-
-    The first row of each key group gives no row; nulls compare equal. The
-    window is partitioned by the key, so each key group is numbered in its
-    own task. For a key held by a large share of the rows, see
-    ``repeats_split`` instead.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__n", F.row_number().over(w)).where(F.col("__n") > 1).drop("__n")
-
-
-def repeats_split(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """``repeats`` for one key column without gathering any group in one task.
+def repeats(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Every row whose ``key`` equals that of an earlier row in ``order``,
+    without gathering any key group in one task.
 
     Each row gets a row id from its place in the input scan (``df`` must scan
     a stored table). The first occurrence of each key is the smallest

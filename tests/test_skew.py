@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators.profiling import repeats_split
+from reelhouse.operators.profiling import repeats
 from reelhouse.plans import silver
 from reelhouse.plans.bronze import flatten_records, number_records
 from reelhouse.session import BROADCAST_ROWS_KEY, SINGLE_TASK_ROWS_KEY
@@ -52,7 +52,7 @@ def test_copies_of_one_position_are_spread(spark, skewed):
 
 def test_repeats_with_a_hot_title(spark, skewed, large_data):
     flat, recs = skewed
-    got = repeats_split(flat.select("load_id", "pos", "Series_Title"), "Series_Title", ["load_id", "pos"]).count()
+    got = repeats(flat.select("load_id", "pos", "Series_Title"), "Series_Title", ["load_id", "pos"]).count()
     titles = Counter(r[2]["Series_Title"] for r in recs)
     assert got == len(recs) - len(titles)
 
