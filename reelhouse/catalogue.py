@@ -350,6 +350,20 @@ def _silver_stage(spark: SparkSession, folder: str, job: str):
     return stage, numbered
 
 
+_DIMENSIONS = {
+    "directors": silver.directors_dimension,
+    "certificates": silver.certificates_dimension,
+    "stars": silver.stars_dimension,
+    "genres": silver.genres_dimension,
+}
+
+
+def _write_dimensions(stage, numbered: DataFrame, names: tuple[str, ...]) -> list[DataFrame]:
+    """Build and write the named dimensions of ``numbered`` at the same time."""
+    written = stage.write_all({n: (lambda b=_DIMENSIONS[n]: b(numbered)) for n in names})
+    return [written[n] for n in names]
+
+
 def _publish(stage, checks_map):
     try:
         stage.publish(checks_map)
@@ -362,8 +376,7 @@ def fact_media(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fact with certificate and director keys, written after its checks."""
     stage, numbered = _silver_stage(spark, folder, "fact_media")
     try:
-        certs = stage.write("certificates", silver.certificates_dimension(numbered))
-        dirs = stage.write("directors", silver.directors_dimension(numbered))
+        certs, dirs = _write_dimensions(stage, numbered, ("certificates", "directors"))
         fact = stage.write("ranked_media", silver.fact_table(numbered, certs, dirs))
     except BaseException:
         stage.discard()
@@ -440,8 +453,7 @@ def flat_mart_from_records(spark: SparkSession, folder: str) -> DataFrame:
 def director_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame:
     stage, numbered = _silver_stage(spark, folder, "director_metrics_from_records")
     try:
-        certs = stage.write("certificates", silver.certificates_dimension(numbered))
-        dirs = stage.write("directors", silver.directors_dimension(numbered))
+        certs, dirs = _write_dimensions(stage, numbered, ("certificates", "directors"))
         fact = stage.write("ranked_media", silver.fact_table(numbered, certs, dirs))
     except BaseException:
         stage.discard()
@@ -452,11 +464,14 @@ def director_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame
 def genre_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame:
     stage, numbered = _silver_stage(spark, folder, "genre_metrics_from_records")
     try:
-        certs = stage.write("certificates", silver.certificates_dimension(numbered))
-        dirs = stage.write("directors", silver.directors_dimension(numbered))
-        genres = stage.write("genres", silver.genres_dimension(numbered))
-        fact = stage.write("ranked_media", silver.fact_table(numbered, certs, dirs))
-        bridge = stage.write("media_genres", silver.genre_bridge(numbered, genres))
+        certs, dirs, genres = _write_dimensions(stage, numbered, ("certificates", "directors", "genres"))
+        built = stage.write_all(
+            {
+                "ranked_media": lambda: silver.fact_table(numbered, certs, dirs),
+                "media_genres": lambda: silver.genre_bridge(numbered, genres),
+            }
+        )
+        fact, bridge = built["ranked_media"], built["media_genres"]
     except BaseException:
         stage.discard()
         raise

@@ -150,3 +150,17 @@ def test_built_tables_match_declared_types(spark, tmp_path, data_root):
             got = [(f.name, f.dataType.simpleString()) for f in wh.read(layer, name).schema]
             want = [(f.name, f.dataType.simpleString()) for f in table_schema(layer, name)]
             assert got == want, (layer, name)
+
+
+def test_failed_landing_refresh_leaves_previous_output(spark, tmp_path, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    wh = Warehouse(spark, str(tmp_path))
+    wh.seed_audit_log(read_table(spark, folder, "ingest_log"))
+    refresh.full_refresh(wh, read_table(spark, folder, "media_records"))
+    before = {layer: wh.published_runs(layer) for layer in ("bronze", "silver", "gold")}
+    audit_before = wh.audit_log().count()
+    with pytest.raises(Exception) as failure:
+        refresh.refresh_from_landings(wh, read_table(spark, folder, "payload_landings"))
+    assert refresh.is_data_failure(failure.value)
+    assert {layer: wh.published_runs(layer) for layer in ("bronze", "silver", "gold")} == before
+    assert wh.audit_log().count() == audit_before
