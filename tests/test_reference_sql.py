@@ -23,3 +23,24 @@ def test_query_matches_reference_sql(spark, data_root, scale, name):
 def test_every_reference_sql_names_a_query():
     for name in SQL:
         assert callable(getattr(catalogue, name, None)), name
+
+
+def test_refresh_from_clean_landings_matches_reference_sql(spark, data_root, tmp_path):
+    """On landings whose records all parse, every layer's counts match the SQL."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.plans.bronze import invalid_strict_values
+    from reelhouse.sources.landings import records_from_landings
+    from reelhouse.sources.tables import read_table
+
+    source = os.path.join(data_root, "sf0.01")
+    landings = read_table(spark, source, "payload_landings")
+    bad = invalid_strict_values(records_from_landings(landings), ("landing_id", "pos")).select("landing_id").distinct()
+    clean = landings.join(bad, "landing_id", "left_anti")
+    folder = str(tmp_path)
+    clean.write.parquet(os.path.join(folder, "payload_landings.parquet"))
+    read_table(spark, source, "ingest_log").write.parquet(os.path.join(folder, "ingest_log.parquet"))
+    got = rows_of_spark(catalogue.refresh_from_landings(spark, folder))
+    want = rows_of_sql(duck(folder), SQL["refresh_from_landings"])
+    assert got == want and len(got) == 13, diff(got, want)
+    assert clean.where(F.col("http_status") == 200).count() > 0
