@@ -10,13 +10,16 @@ what they wrote, read back; read-only queries return a lazy DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.parsing import coerce_decimal, coerce_int, parse_double, parse_grouped_int, parse_leading_int
 from reelhouse.operators import approx
-from reelhouse.operators.constraints import foreign_key_violations, key_violations, unique_violations
+from reelhouse.operators.constraints import foreign_key_violations, key_violations, range_violations, unique_violations
+from reelhouse.operators.joins import sized_join
 from reelhouse.operators.keys import unique_id_lookup, work_scope
 from reelhouse.operators.ordered import running_max_before
 from reelhouse.operators.profiling import column_summary, null_counts, repeats, value_counts
@@ -28,6 +31,14 @@ from reelhouse.session import shared_root
 from reelhouse.sources import landings as L
 from reelhouse.sources.tables import read_silver_model, read_table
 from reelhouse.sources.warehouse import CheckFailed, Warehouse, new_run_id
+from reelhouse.streaming.landings import (
+    read_daily_counts,
+    read_landing_stream,
+    run_to_end,
+    start_audit,
+    start_daily_counts,
+    start_ingest,
+)
 
 COUNTS_SCHEMA = "layer string, table_name string, row_count bigint"
 
@@ -159,8 +170,6 @@ def profile_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_range_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Landed values that parse but do not fit their silver column types."""
-    from reelhouse.operators.constraints import range_violations
-
     recs = L.records_from_landings(_landings(spark, folder))
     wide = bronze.wide_parsed_values(recs, ("landing_id", "pos"))
     return range_violations(
@@ -175,20 +184,17 @@ def type_range_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_runtime(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.functions.parsing import parse_leading_int
-
+    """Runtime text before the first space as whole minutes; any junk fails the job."""
     return _flat(spark, folder).select("load_id", "pos", parse_leading_int("Runtime", "runtime").alias("runtime_minutes"))
 
 
 def parse_gross(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.functions.parsing import parse_grouped_int
-
+    """Revenue text without commas as a 32-bit integer; junk or overflow fails the job."""
     return _flat(spark, folder).select("load_id", "pos", parse_grouped_int("Gross", "revenue").alias("gross_revenue_usd"))
 
 
 def parse_lenient_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.functions.parsing import coerce_int
-
+    """Year, critic score and votes as whole 32-bit numbers, junk as null."""
     return _flat(spark, folder).select(
         "load_id",
         "pos",
@@ -199,35 +205,37 @@ def parse_lenient_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_rating(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.functions.parsing import coerce_decimal
-
+    """The rating to one decimal, junk as null; a rating of 10.0 or more fails the job."""
     return _flat(spark, folder).select("load_id", "pos", coerce_decimal("Viewer_Rating", 2, 1).alias("viewer_rating"))
 
 
 def parse_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record field typed and renamed by its parsing rule, before key lookups."""
     return bronze.parse_fields(_flat(spark, folder))
 
 
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's 1-based place in (load, position) order: the fact id, not the rank."""
     return number_records(_records(spark, folder).select("load_id", "pos")).select("load_id", "pos", "id")
 
 
 def split_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of the exact comma-space split of each genre list."""
     return silver.genre_items(_flat(spark, folder))
 
 
 def star_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per filled star slot, with its slot number."""
     return silver.star_slots(_flat(spark, folder)).select("load_id", "pos", F.col("slot").cast("int"), "star")
 
 
 def distinct_cast_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct names found in any star slot."""
     return silver.star_slots(_flat(spark, folder)).select("star").distinct()
 
 
 def filter_rating_range(spark: SparkSession, folder: str, above: float = 1, under: float = 11) -> DataFrame:
     """Records whose leniently parsed rating lies strictly between the bounds."""
-    from reelhouse.functions.parsing import parse_double
-
     rated = _flat(spark, folder).select("load_id", "pos", parse_double("Viewer_Rating").alias("rating"))
     return rated.where((F.col("rating") > above) & (F.col("rating") < under))
 
@@ -236,18 +244,22 @@ def filter_rating_range(spark: SparkSession, folder: str, above: float = 1, unde
 
 
 def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each title, certificate and whole genre text occurs."""
     return value_counts(_flat(spark, folder), ["Series_Title", "Certificate", "Genre"])
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: its type, non-null count and the row count."""
     return column_summary(_flat(spark, folder))
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per record field."""
     return null_counts(_flat(spark, folder), RECORD_FIELDS)
 
 
 def profile_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose title already appeared on an earlier record."""
     flat = _flat(spark, folder).select("load_id", "pos", "Series_Title")
     return repeats(flat, "Series_Title", ["load_id", "pos"])
 
@@ -290,6 +302,7 @@ def load_rank_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_genre_items(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each single genre item occurs after splitting."""
     items = silver.genre_items(_flat(spark, folder))
     return items.groupBy("genre").agg(F.count(F.lit(1)).alias("item_count")).orderBy(F.desc("item_count"), "genre")
 
@@ -298,21 +311,25 @@ def profile_genre_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_directors(spark: SparkSession, folder: str) -> DataFrame:
+    """Director dimension with ids in order of first appearance, written after its checks."""
     t = {"directors": lambda: silver.directors_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_directors", "silver", t, _dimension_checks("directors", "director"))["directors"]
 
 
 def dim_certificates(spark: SparkSession, folder: str) -> DataFrame:
+    """Certificate dimension with ids in order of first appearance, written after its checks."""
     t = {"certificates": lambda: silver.certificates_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_certificates", "silver", t, _dimension_checks("certificates", "certificate"))["certificates"]
 
 
 def dim_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Star dimension with ids given column by column, written after its checks."""
     t = {"stars": lambda: silver.stars_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_stars", "silver", t, _dimension_checks("stars", "star"))["stars"]
 
 
 def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre dimension with ids in order of first appearance, written after its checks."""
     t = {"genres": lambda: silver.genres_dimension(_flat(spark, folder))}
     return _stage_and_publish(spark, "dim_genres", "silver", t, _dimension_checks("genres", "genre"))["genres"]
 
@@ -419,14 +436,17 @@ def _bridges(spark: SparkSession, folder: str, job: str, which: tuple[str, ...])
 
 
 def bridge_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (fact id, genre id) pairs, written after key and reference checks."""
     return _bridges(spark, folder, "bridge_genres", ("media_genres",))["media_genres"]
 
 
 def bridge_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (fact id, star id) pairs, written after key and reference checks."""
     return _bridges(spark, folder, "bridge_stars", ("media_stars",))["media_stars"]
 
 
 def silver_bridges(spark: SparkSession, folder: str) -> DataFrame:
+    """Both bridges written and checked together, as tagged rows."""
     t = _bridges(spark, folder, "silver_bridges", ("media_genres", "media_stars"))
     return t["media_genres"].select(F.lit("media_genres").alias("bridge"), "media_id", F.col("genre_id").alias("member_id")).unionByName(
         t["media_stars"].select(F.lit("media_stars").alias("bridge"), "media_id", F.col("star_id").alias("member_id"))
@@ -444,6 +464,7 @@ def _silver_from_records(spark: SparkSession, folder: str, job: str) -> dict[str
 
 
 def flat_mart_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat mart built from bronze records through the silver model."""
     s = _silver_from_records(spark, folder, "flat_mart_from_records")
     return gold.flat_mart(
         s["ranked_media"], s["media_genres"], s["media_stars"], s["genres"], s["stars"], s["directors"], s["certificates"]
@@ -451,6 +472,7 @@ def flat_mart_from_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Director metrics from bronze records (titles without a director left out)."""
     stage, numbered = _silver_stage(spark, folder, "director_metrics_from_records")
     try:
         certs, dirs = _write_dimensions(stage, numbered, ("certificates", "directors"))
@@ -462,6 +484,7 @@ def director_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame
 
 
 def genre_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre metrics from bronze records (titles without a genre left out)."""
     stage, numbered = _silver_stage(spark, folder, "genre_metrics_from_records")
     try:
         certs, dirs, genres = _write_dimensions(stage, numbered, ("certificates", "directors", "genres"))
@@ -482,6 +505,7 @@ def genre_metrics_from_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The id of the one director name equal to each record's director, else null."""
     flat = _flat(spark, folder).select("load_id", "pos", "Director")
     names = read_table(spark, folder, "director_names")
     out = unique_id_lookup(flat, names, "Director", "director", "id", "director_id", salt_by=["load_id", "pos"])
@@ -489,6 +513,7 @@ def director_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def certificate_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The id of the one certificate equal to each record's certificate, else null."""
     flat = _flat(spark, folder).select("load_id", "pos", "Certificate")
     names = read_table(spark, folder, "certificate_names")
     out = unique_id_lookup(flat, names, "Certificate", "certificate", "id", "certificate_id", salt_by=["load_id", "pos"])
@@ -496,22 +521,21 @@ def certificate_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_lookup_failures(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.operators.joins import sized_join
-
+    """Genre items with no exactly equal entry in the genre table."""
     items = silver.genre_items(_flat(spark, folder))
     names = read_table(spark, folder, "genre_names").select(F.col("genre").alias("__g")).where(F.col("__g").isNotNull()).distinct()
     return sized_join(items, names, ["genre"], ["__g"], "left_anti", salt_by=["load_id", "pos", "item_index"])
 
 
 def star_lookup_failures(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.operators.joins import sized_join
-
+    """Star slots whose name has no exactly equal entry in the star table."""
     slots = silver.star_slots(_flat(spark, folder)).select("load_id", "pos", F.col("slot").cast("int"), "star")
     names = read_table(spark, folder, "star_names").select(F.col("star").alias("__s")).where(F.col("__s").isNotNull()).distinct()
     return sized_join(slots, names, ["star"], ["__s"], "left_anti", salt_by=["load_id", "pos", "slot"])
 
 
 def bridge_parent_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge pairs whose title is missing from the fact table, with their row counts."""
     m = _model(spark, folder)
     pairs = (
         m["title_genres"].select(F.lit("title_genres").alias("bridge"), "media_id", F.col("genre_id").alias("member_id"))
@@ -527,22 +551,27 @@ def bridge_parent_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated ids in the fact and name tables."""
     return checks.primary_key_checks(_model(spark, folder), checks.CATALOGUE)
 
 
 def check_bridge_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or half-null pairs in both bridges."""
     return checks.bridge_key_checks(_model(spark, folder), checks.CATALOGUE)
 
 
 def check_unique_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names held by more than one id in the four name tables."""
     return checks.unique_name_checks(_model(spark, folder), checks.CATALOGUE)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Child values of the six references with no parent row."""
     return checks.foreign_key_checks(_model(spark, folder), checks.CATALOGUE)
 
 
 def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation count of each of the 18 declared constraints."""
     return checks.constraint_report(_model(spark, folder), checks.CATALOGUE)
 
 
@@ -573,6 +602,7 @@ def publish_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flat_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat mart over the published model, written to gold."""
     m = _model(spark, folder)
     def mart():
         return gold.flat_mart(
@@ -584,31 +614,37 @@ def flat_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_median_gross(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart's fan-out-weighted median revenue, with the mart's row counts."""
     m = _model(spark, folder)
     return gold.mart_median_frame(m["title_facts"], m["title_genres"], m["title_stars"])
 
 
 def per_title_median_gross(spark: SparkSession, folder: str) -> DataFrame:
+    """Median revenue counting each title once."""
     return gold.per_title_median_frame(read_table(spark, folder, "title_facts"))
 
 
 def mart_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title: genre rows, star rows and the mart rows they produce."""
     m = _model(spark, folder)
     return gold.mart_fanout(m["title_facts"], m["title_genres"], m["title_stars"])
 
 
 def null_key_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles the grouped metrics leave out: no director, no genre row, or both."""
     m = _model(spark, folder)
     return gold.null_key_groups(m["title_facts"], m["title_genres"])
 
 
 def gold_directors(spark: SparkSession, folder: str) -> DataFrame:
+    """The director name table copied to gold with the same ids."""
     names = read_table(spark, folder, "director_names").select("id", "director")
     written = _stage_and_publish(spark, "gold_directors", "gold", {"directors": lambda: names}, lambda t: {})
     return written["directors"]
 
 
 def director_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per director: rounded means of revenue, rating and critic score, written with the directors."""
     m = _model(spark, folder)
     t = {"directors": lambda: m["director_names"].select("id", "director"), "director_metrics": lambda: gold.director_metrics(m["title_facts"])}
 
@@ -629,11 +665,13 @@ def star_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def director_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors with their metrics and place: rounded mean rating, then mean revenue."""
     m = _model(spark, folder)
     return gold.director_leaderboard(m["title_facts"], m["director_names"])
 
 
 def genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre: mean runtime, totals, exact medians and count, written to gold."""
     m = _model(spark, folder)
     t = {"genre_metrics": lambda: gold.genre_metrics(m["title_facts"], m["title_genres"], m["genre_names"])}
 
@@ -686,6 +724,7 @@ def _refresh_warehouse(spark: SparkSession, folder: str, job: str) -> Warehouse:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver and gold table rebuilt from the bronze records and published after its checks."""
     wh = _refresh_warehouse(spark, folder, "full_refresh")
     return refresh.counts_frame(spark, refresh.full_refresh(wh, _records(spark, folder)))
 
@@ -707,8 +746,6 @@ def concurrent_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Rows: ``layer, table_name, row_count`` of the newest published run of
     each layer, and ``published_runs``, the number of complete runs of it.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     wh = _refresh_warehouse(spark, folder, "concurrent_refresh")
     records = _records(spark, folder)
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -740,16 +777,19 @@ def refresh_from_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_mart_median_gross(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart's weighted median revenue from a quantile sketch (rank error far below 1%)."""
     m = _model(spark, folder)
     return gold.approx_mart_median(m["title_facts"], m["title_genres"], m["title_stars"])
 
 
 def approx_genre_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre: quantile-sketch medians of rating and critic score with exact counts."""
     m = _model(spark, folder)
     return gold.approx_genre_medians(m["title_facts"], m["title_genres"], m["genre_names"])
 
 
 def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: row count and HyperLogLog counts of distinct titles, directors and stars."""
     flat = _flat(spark, folder)
     stars = F.array(*[F.col(c) for c in STAR_FIELDS])
     exploded = flat.select("load_id", "Series_Title", "Director", F.posexplode(stars).alias("__slot", "__star"))
@@ -762,6 +802,7 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_directors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten directors on the most records, from a frequent-items sketch."""
     top = _flat(spark, folder).agg(approx.top_k_items("Director", k, 100_000).alias("__top"))
     return top.select(F.inline("__top")).select(F.col("item").alias("director"), F.col("count").cast("bigint").alias("approx_records"))
 
@@ -776,15 +817,11 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _landing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from reelhouse.streaming.landings import read_landing_stream
-
     return read_landing_stream(spark, folder, file_glob="payload_landings.parquet")
 
 
 def stream_ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze load run as a stream; returns the raw rows its sink holds at the end."""
-    from reelhouse.streaming.landings import run_to_end, start_ingest
-
     out, ck = _stream_dirs(spark, "stream_ingest_payloads")
     run_to_end(start_ingest(_landing_stream(spark, folder), out, ck))
     return spark.read.parquet(f"{out}/records")
@@ -792,8 +829,6 @@ def stream_ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows appended as landings stream in, one per good landing."""
-    from reelhouse.streaming.landings import run_to_end, start_audit
-
     out, ck = _stream_dirs(spark, "stream_audit_log")
     run_to_end(start_audit(_landing_stream(spark, folder), out, ck))
     return spark.read.parquet(out)
@@ -801,8 +836,6 @@ def stream_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_landing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Landings, good landings and records per source and day, kept up to date by a stream."""
-    from reelhouse.streaming.landings import read_daily_counts, run_to_end, start_daily_counts
-
     out, ck = _stream_dirs(spark, "stream_daily_landing_counts")
     run_to_end(start_daily_counts(_landing_stream(spark, folder), out, ck))
     return read_daily_counts(spark, out)
