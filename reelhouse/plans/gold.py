@@ -166,14 +166,19 @@ def member_metrics(facts: DataFrame, bridge: DataFrame, member_col: str, names:
     return named.select(member_col, name_col, "titles", "mean_gross_revenue_usd", "mean_viewer_rating", "mean_meta_score")
 
 
+def director_order() -> list:
+    """Published order of directors: rounded mean rating, then mean revenue,
+    both descending with nulls last."""
+    return [F.col("mean_viewer_rating").desc_nulls_last(), F.col("mean_gross_revenue_usd").desc_nulls_last()]
+
+
 def director_leaderboard(facts: DataFrame, director_names: DataFrame) -> DataFrame:
     """Director metrics with names and a shared ``place``: by rounded mean
     rating, then mean revenue, both descending with nulls last."""
     metrics = director_metrics(facts)
     names = _names(director_names, "director", "__did", "director")
     named = sized_join(metrics, names, ["director_id"], ["__did"], "left").drop("__did")
-    order = [F.col("mean_viewer_rating").desc_nulls_last(), F.col("mean_gross_revenue_usd").desc_nulls_last()]
-    ranked = assign_ranks(named, order, "place")
+    ranked = assign_ranks(named, director_order(), "place")
     return ranked.select("place", "director_id", "director", "mean_gross_revenue_usd", "mean_viewer_rating", "mean_meta_score")
 
 
