@@ -62,3 +62,11 @@ def test_director_dimension_with_a_hot_director(spark, skewed, large_data):
     dim = {r["director"]: r["id"] for r in silver.directors_dimension(flat).collect()}
     assert dim["Hot Director"] == 1
     assert sorted(dim.values()) == list(range(1, len(dim) + 1))
+
+
+def test_numbering_across_many_small_blocks(spark, skewed, large_data):
+    flat, recs = skewed
+    numbered = number_records(flat, splits=4, block=16).select("load_id", "pos", "id").collect()
+    assert sorted(r["id"] for r in numbered) == list(range(1, len(recs) + 1))
+    rest = {(r["load_id"], r["pos"]): r["id"] for r in numbered if r["load_id"] == 2}
+    assert [rest[(2, p)] for p in range(200)] == list(range(HOT_COPIES + 1, HOT_COPIES + 201))
