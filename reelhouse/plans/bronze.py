@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import parsing as P
 from reelhouse.operators.joins import sized_join
+from reelhouse.operators.keys import single_task_limit
 from reelhouse.operators.ordered import exclusive_running_sum
 from reelhouse.schemas import RECORD_FIELDS
 
@@ -40,8 +41,12 @@ def number_records(flat: DataFrame, splits: int = COPY_SPLITS, block: int = POSI
     ``row_number`` inside their split. No step gathers more than one block of
     positions or one split of copies, and the full records are shuffled
     once. ``flat`` must scan a stored table (its row order must be the same
-    each time it is read).
+    each time it is read). An input measured under the single-task bound is
+    numbered by one window instead.
     """
+    if flat.count() <= single_task_limit(flat.sparkSession, None):
+        # Measured small: one window numbers every row.
+        return flat.withColumn("id", F.row_number().over(Window.orderBy("load_id", "pos")).cast("int"))
     split = F.pmod(F.monotonically_increasing_id(), F.lit(splits))
     with_split = flat.withColumn("__split", split).withColumn("__blk", F.floor(F.col("pos") / F.lit(block)).cast("bigint"))
     slim = with_split.groupBy("load_id", "__blk", "pos", "__split").agg(F.count(F.lit(1)).alias("__n"))
