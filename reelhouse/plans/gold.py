@@ -25,7 +25,7 @@ from reelhouse.functions.rounding import (
 )
 from reelhouse.operators import approx
 from reelhouse.operators.joins import sized_join
-from reelhouse.operators.keys import assign_ranks
+from reelhouse.operators.keys import assign_ranks, materialize
 from reelhouse.operators.quantiles import weighted_median
 from reelhouse.schemas import MART_COLUMNS
 
@@ -71,7 +71,8 @@ def mart_median(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFram
 
     Each title with revenue counts once per mart row it produces.
     """
-    weighted = _weighted_gross(facts, genre_bridge, star_bridge)
+    # One row per title: computed once, then read for the totals and the median.
+    weighted = materialize(_weighted_gross(facts, genre_bridge, star_bridge).select("gross_revenue_usd", "mart_rows"))
     totals = weighted.agg(
         F.sum("mart_rows").alias("mart_rows"),
         F.sum(F.when(F.col("gross_revenue_usd").isNotNull(), F.col("mart_rows"))).alias("counted"),

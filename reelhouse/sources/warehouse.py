@@ -80,6 +80,11 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isDirectory()]
 
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [st.getPath().getName() for st in self._fs(p).listStatus(self._path(p))]
+
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 
@@ -172,9 +177,17 @@ class Warehouse:
         )
 
     def seed_audit_log(self, log: DataFrame) -> None:
-        """Start the audit log from existing rows, if it does not exist yet."""
+        """Start the audit log from existing rows, if it does not exist yet.
+
+        The largest seeded load id is also recorded as a claim, so that later
+        appends find the next id from the claims alone.
+        """
         if not self.fs.exists(self.audit_location):
-            _conform_audit(log).write.parquet(f"{self.audit_location}/seed")
+            seed = _conform_audit(log)
+            seed.write.parquet(f"{self.audit_location}/seed")
+            top = self.spark.read.parquet(f"{self.audit_location}/seed").agg(F.max("load_id")).first()[0]
+            if top is not None:
+                self.fs.touch(f"{self.audit_location}/_claims/{top:020d}")
 
     def _claim_load_id(self) -> int:
         """Reserve the next load id by creating its claim file, which fails if it exists.
@@ -182,8 +195,8 @@ class Warehouse:
         Two writers appending at once therefore never share an id (on file
         systems where create-if-absent is atomic, such as HDFS).
         """
-        last = self.audit_log().agg(F.max("load_id")).first()[0]
-        load_id = (last or 0) + 1
+        claimed = [int(n) for n in self.fs.list_names(f"{self.audit_location}/_claims") if n.isdigit()]
+        load_id = max(claimed, default=0) + 1
         while True:
             claim = f"{self.audit_location}/_claims/{load_id:020d}"
             try:
