@@ -62,3 +62,23 @@ def test_filter_reaches_the_scan(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     p = plan(catalogue.title_lookup(spark, folder, title="Harbor"))
     assert "PushedFilters: [IsNotNull(result.Series_Title), EqualTo(result.Series_Title,Harbor)]" in p
+
+
+def test_mart_fanout_joins_share_one_partitioning_of_the_fact(spark, data_root):
+    from reelhouse.session import BROADCAST_ROWS_KEY
+
+    folder = os.path.join(data_root, "sf0.001")
+    m = read_silver_model(spark, folder)
+    spark.conf.set(BROADCAST_ROWS_KEY, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mart = gold.flat_mart(m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"], median=1.0)
+        p = plan(mart)
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_KEY)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The fact is shuffled by title id once; both bridges are shuffled by media id.
+    assert p.count("hashpartitioning(id#") == 1
+    assert p.count("SortMergeJoin [id#") == 2
