@@ -10,8 +10,10 @@ partition, so its size is bounded by the partition count, not the data.
 The range-partitioned rows are used twice (for the counts and for the ids),
 and range bounds come from sampling, which can differ between two
 evaluations of an input whose row order is not fixed. They are therefore
-materialised once with a reliable checkpoint in the shared folder, so both
+written once to the shared folder and read back (``materialize``), so both
 uses, and any recomputation after a lost executor, see the same partitions.
+An input measured under a bound skips all this and is numbered by one
+window.
 """
 
 from __future__ import annotations
@@ -100,18 +102,18 @@ def assign_dense_ids(
     Rows that tie on ``order`` take consecutive ids in an unspecified order,
     so pass a total order where ties would matter. The result is a bigint.
 
-    The input is materialised once and counted. Up to ``single_task_rows``
-    rows are numbered by one window; above that, by range partitions and
-    per-partition offsets, so no task holds more than its range.
+    The input is counted first. Up to ``single_task_rows`` rows are numbered
+    by one window; above that, the input is materialised once and numbered by
+    range partitions and per-partition offsets, so no task holds more than
+    its range.
     """
     spark = df.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    base = materialize(df)
-    if base.count() <= single_task_limit(spark, single_task_rows):
+    if df.count() <= single_task_limit(spark, single_task_rows):
         w = Window.orderBy(*keys)
-        return base.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
+        return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
     n = partitions or shuffle_partitions(spark)
-    ranged = base.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # monotonically_increasing_id keeps the partition index in its upper bits
     # and the row's place within the partition in its lower 33 bits.
     tagged = materialize(
@@ -147,11 +149,10 @@ def assign_ranks(
     shifted by the row counts of earlier partitions.
     """
     spark = df.sparkSession
-    base = materialize(df)
-    if base.count() <= single_task_limit(spark, single_task_rows):
-        return base.withColumn(rank_col, F.rank().over(Window.orderBy(*order)).cast("bigint"))
+    if df.count() <= single_task_limit(spark, single_task_rows):
+        return df.withColumn(rank_col, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or shuffle_partitions(spark)
-    ranged = materialize(base.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(_PART)

@@ -26,14 +26,14 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     as before each other. A measured small input uses one window; a large
     one is range-partitioned.
     """
-    base = materialize(df)
-    if base.count() <= single_task_limit(df.sparkSession, None):
+    if df.count() <= single_task_limit(df.sparkSession, None):
+        base = df
         keyed_small = base.groupBy(order_col).agg(F.max(value_col).alias("__kmax"))
         strictly_small = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         prior = keyed_small.select(order_col, F.max("__kmax").over(strictly_small).alias(out))
         return base.join(prior, order_col)
     n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = materialize(base.repartitionByRange(n, order_col).withColumn(_PART, F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, order_col).withColumn(_PART, F.spark_partition_id()))
     per_part = ranged.groupBy(_PART).agg(F.max(value_col).alias("__pmax"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_part.select(_PART, F.max("__pmax").over(earlier).alias("__carry"))
@@ -54,12 +54,11 @@ def exclusive_running_sum(df: DataFrame, order: list[str], value: str, out: str,
     partition; each row adds its partition's offset to a running sum inside
     its own partition.
     """
-    base = materialize(df)
-    if base.count() <= single_task_limit(df.sparkSession, None):
+    if df.count() <= single_task_limit(df.sparkSession, None):
         before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return base.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("bigint"))
+        return df.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("bigint"))
     n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = materialize(base.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(_PART)
