@@ -582,12 +582,16 @@ def publish_silver(spark: SparkSession, folder: str) -> DataFrame:
     """
     m = _model(spark, folder)
     stage = new_warehouse(spark, "publish_silver").stage("silver")
-    written = {name: stage.write(name, df) for name, df in m.items()}
-    report = checks.constraint_report(written, checks.CATALOGUE).groupBy("table_name").agg(F.sum("violations").alias("violations"))
-    per_table = spark.createDataFrame([(n,) for n in m], "table_name string").join(report, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
-    )
-    rows = per_table.collect()
+    try:
+        written = {name: stage.write(name, df) for name, df in m.items()}
+        report = checks.constraint_report(written, checks.CATALOGUE).groupBy("table_name").agg(F.sum("violations").alias("violations"))
+        per_table = spark.createDataFrame([(n,) for n in m], "table_name string").join(report, "table_name", "left").select(
+            "table_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
+        )
+        rows = per_table.collect()
+    except BaseException:
+        stage.discard()
+        raise
     published = all(r["violations"] == 0 for r in rows)
     if published:
         stage.publish()
