@@ -11,7 +11,8 @@ each micro-batch is parsed as it arrives, whatever its order.
   that arrives late still counts. The state holds one row per source and day.
   Each micro-batch writes the complete result as a numbered snapshot; a
   replayed batch rewrites its own snapshot, and readers take the newest
-  snapshot that has its completion marker.
+  snapshot that has its completion marker. Older snapshots written by the
+  same query run are removed, keeping the newest two.
 """
 
 from __future__ import annotations
@@ -85,12 +86,19 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, available_n
     """Maintain the daily counts; each micro-batch writes a complete snapshot."""
     spark = stream.sparkSession
     fs = FileSystem(spark)
+    made: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         path = f"{out}/{SNAPSHOTS}/{batch_id:020d}"
         batch.write.mode("overwrite").parquet(path)
         if not fs.exists(f"{path}/{MARKER}"):
             fs.touch(f"{path}/{MARKER}")
+        if path not in made:
+            made.append(path)
+        # Keep the two newest snapshots this query wrote; a reader may still
+        # be reading the previous one.
+        while len(made) > 2:
+            fs.delete(made.pop(0))
 
     writer = (
         daily_counts(stream)

@@ -74,3 +74,6 @@ def test_daily_counts_restart(spark, tmp_path, landing_files):
     S.run_to_end(S.start_daily_counts(S.read_landing_stream(spark, src, "*.parquet", 1), out, ck))
     batch = S.daily_counts(landings)
     assert rows(S.read_daily_counts(spark, out)) == rows(batch)
+    # Each of the two runs keeps at most its two newest snapshots.
+    snapshots = [d for d in os.listdir(os.path.join(out, S.SNAPSHOTS)) if not d.startswith(".")]
+    assert 1 <= len(snapshots) <= 4
