@@ -20,7 +20,8 @@ from reelhouse.functions.parsing import coerce_decimal, coerce_int, parse_double
 from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, range_violations, unique_violations
 from reelhouse.operators.joins import sized_join
-from reelhouse.operators.keys import unique_id_lookup, work_scope
+from reelhouse.operators.keys import unique_id_lookup
+from reelhouse.sources.work import work_scope
 from reelhouse.operators.ordered import running_max_before
 from reelhouse.operators.profiling import column_summary, null_counts, repeats, value_counts
 from reelhouse.operators.reshape import rows_where

@@ -18,8 +18,6 @@ window.
 
 from __future__ import annotations
 
-import contextlib
-import contextvars
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,10 +28,9 @@ from reelhouse.session import (
     DEFAULT_SINGLE_TASK_ROWS,
     SINGLE_TASK_ROWS_KEY,
     int_setting,
-    shared_root,
     shuffle_partitions,
 )
-from reelhouse.sources.warehouse import new_run_id
+from reelhouse.sources.work import materialize
 
 _PART = "__part"
 _LOCAL = "__local"
@@ -41,49 +38,6 @@ _OFFSET = "__offset"
 _LOCAL_MASK = (1 << 33) - 1
 
 
-_WORK_SCOPE: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("reelhouse_work_scope", default=None)
-
-
-@contextlib.contextmanager
-def work_scope(spark):
-    """Collect the work tables ``materialize`` writes inside the block and
-    remove them when it ends.
-
-    For jobs whose results are all written elsewhere by the end of the block;
-    a DataFrame still reading a work table must not outlive the block. Only
-    folders created inside this block are removed.
-    """
-    created: list[str] = []
-    token = _WORK_SCOPE.set(created)
-    try:
-        yield created
-    finally:
-        _WORK_SCOPE.reset(token)
-        from reelhouse.sources.warehouse import FileSystem
-
-        fs = FileSystem(spark)
-        for path in created:
-            fs.delete(path)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, write it to the shared folder and read it back.
-
-    This cuts the lineage like a reliable checkpoint, in one job and as
-    columnar Parquet: every later use, and any recomputation after a lost
-    executor, reads the same rows in the same partitions. The folder is the
-    session's shared checkpoint folder (``spark.checkpoint.dir`` on a
-    cluster), under ``reelhouse/_work``.
-    """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/reelhouse/_work/{new_run_id()}"
-    df.write.parquet(path)
-    scope = _WORK_SCOPE.get()
-    if scope is not None:
-        scope.append(path)
-    return spark.read.parquet(path)
-
-
 def single_task_limit(spark, given: int | None) -> int:
     """Largest measured row count handled by one window (see the session settings)."""
     return given if given is not None else int_setting(spark, SINGLE_TASK_ROWS_KEY, DEFAULT_SINGLE_TASK_ROWS)

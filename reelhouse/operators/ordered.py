@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.keys import materialize, single_task_limit
+from reelhouse.operators.keys import single_task_limit
+from reelhouse.sources.work import materialize
 from reelhouse.session import shuffle_partitions
 
 _PART = "__part"

@@ -25,7 +25,8 @@ from reelhouse.functions.rounding import (
 )
 from reelhouse.operators import approx
 from reelhouse.operators.joins import sized_join
-from reelhouse.operators.keys import assign_ranks, materialize
+from reelhouse.operators.keys import assign_ranks
+from reelhouse.sources.work import materialize
 from reelhouse.operators.quantiles import weighted_median
 from reelhouse.schemas import MART_COLUMNS
 
