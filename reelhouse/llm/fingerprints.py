@@ -87,9 +87,10 @@ def compare_with_edits(docs: DataFrame, part: int = 3) -> DataFrame:
     Only ids and lengths are put in order as a whole. Texts are shuffled once
     by id, and once more only the part that goes into the document before.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = texts.where("doc_id is not null").groupBy("doc_id").agg(F.floor(F.max(F.length("text")) / part).alias("needs"))
-    ranked = materialize(assign_dense_ids(ids, [F.desc("doc_id")], id_col="rank"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = every.where("doc_id is not null")
+    ids = texts.groupBy("doc_id").agg(F.floor(F.max(F.length("text")) / part).alias("needs"))
+    ranked = materialize(assign_dense_ids(ids, [F.desc("doc_id")], id_col="rank", single_task_rows=0))
     last = ranked.agg(F.max("rank").alias("last"))
     follows = (
         ranked.crossJoin(F.broadcast(last))
@@ -107,7 +108,9 @@ def compare_with_edits(docs: DataFrame, part: int = 3) -> DataFrame:
     edited = F.when(F.col("head").isNull(), F.col("text")).otherwise(
         F.concat(F.left("text", (F.length("text") - changed).cast("int")), F.left("head", changed.cast("int")))
     )
-    sketched = texts.join(heads, F.col("doc_id") == F.col("before"), "left").select(
+    unplaced = every.where("doc_id is null").withColumns({"head": F.lit(None).cast("string"), "next": F.lit(None).cast("array<bigint>")})
+    placed = texts.join(heads, F.col("doc_id") == F.col("before")).select("doc_id", "text", "head", "next")
+    sketched = placed.unionByName(unplaced).select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         edited.alias("edited"),
