@@ -16,7 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.parsing import coerce_decimal, coerce_int, parse_double, parse_grouped_int, parse_leading_int
+from reelhouse.functions.parsing import (
+    coerce_decimal,
+    coerce_int,
+    exact_number,
+    parse_double,
+    parse_grouped_int,
+    parse_leading_int,
+)
 from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, range_violations, unique_violations
 from reelhouse.operators.joins import sized_join
@@ -237,7 +244,8 @@ def distinct_cast_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_rating_range(spark: SparkSession, folder: str, above: float = 1, under: float = 11) -> DataFrame:
     """Records whose leniently parsed rating lies strictly between the bounds."""
-    rated = _flat(spark, folder).select("load_id", "pos", parse_double("Viewer_Rating").alias("rating"))
+    rating = F.when(exact_number("Viewer_Rating").isNotNull(), parse_double("Viewer_Rating"))
+    rated = _flat(spark, folder).select("load_id", "pos", rating.alias("rating"))
     return rated.where((F.col("rating") > above) & (F.col("rating") < under))
 
 
@@ -808,7 +816,7 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_directors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten directors on the most records, from a frequent-items sketch."""
-    top = _flat(spark, folder).agg(approx.top_k_items("Director", k, 100_000).alias("__top"))
+    top = _flat(spark, folder).where(F.col("Director").isNotNull()).agg(approx.top_k_items("Director", k, 100_000).alias("__top"))
     return top.select(F.inline("__top")).select(F.col("item").alias("director"), F.col("count").cast("bigint").alias("approx_records"))
 
 

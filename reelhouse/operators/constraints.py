@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -(2**31)
@@ -56,6 +56,11 @@ def foreign_key_violations(child: DataFrame, col: str, parent: DataFrame, key: s
     return values.join(parents, values["value"] == parents["__key"], "left_anti")
 
 
+def _plain(value: Column) -> Column:
+    """A decimal as text without the zeros that only fill its scale."""
+    return F.regexp_replace(F.regexp_replace(value.cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+
 def range_violations(
     df: DataFrame,
     int_cols: Sequence[str] = (),
@@ -74,7 +79,7 @@ def range_violations(
         cells.append(F.when((v < INT_MIN) | (v > INT_MAX), F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value"))))
     for c, limit in decimal_limits.items():
         v = F.col(c)
-        cells.append(F.when(F.abs(v) >= F.lit(limit), F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value"))))
+        cells.append(F.when(F.abs(v) >= F.lit(limit), F.struct(F.lit(c).alias("column_name"), _plain(v).alias("value"))))
     if not cells:
         cells.append(F.lit(None).cast("struct<column_name:string,value:string>"))
     return df.select(*keep, F.explode(F.array_compact(F.array(*cells))).alias("__cell")).select(*keep, "__cell.*")

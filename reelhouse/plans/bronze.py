@@ -107,7 +107,7 @@ def wide_parsed_values(flat: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         P.coerce_long("Meta_score").alias("meta_score"),
         P.coerce_long("No_of_Votes").alias("no_of_votes"),
         P.grouped_int_text("Gross").try_cast("bigint").alias("gross_revenue_usd"),
-        F.round(P.exact_number("Viewer_Rating"), 1).alias("viewer_rating"),
+        P.exact_number("Viewer_Rating").alias("viewer_rating"),
     )
 
 

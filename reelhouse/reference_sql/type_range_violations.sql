@@ -41,7 +41,7 @@ recs AS (
     (CASE WHEN TRY_CAST(trim("Meta_score") AS DOUBLE) = floor(TRY_CAST(trim("Meta_score") AS DOUBLE)) AND abs(TRY_CAST(trim("Meta_score") AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(trim("Meta_score") AS DOUBLE) AS BIGINT) END) AS meta_score,
     (CASE WHEN TRY_CAST(trim("No_of_Votes") AS DOUBLE) = floor(TRY_CAST(trim("No_of_Votes") AS DOUBLE)) AND abs(TRY_CAST(trim("No_of_Votes") AS DOUBLE)) < 9.2e18 THEN CAST(TRY_CAST(trim("No_of_Votes") AS DOUBLE) AS BIGINT) END) AS no_of_votes,
     TRY_CAST(replace("Gross", ',', '') AS BIGINT) AS gross_revenue_usd,
-    ROUND(TRY_CAST(trim("Viewer_Rating") AS DECIMAL(38,18)), 1) AS viewer_rating
+    TRY_CAST(trim("Viewer_Rating") AS DECIMAL(38,18)) AS viewer_rating
   FROM recs
 )
 SELECT landing_id, pos, 'rank' AS column_name, CAST("rank" AS VARCHAR) AS value FROM wide WHERE "rank" NOT BETWEEN -2147483648 AND 2147483647
@@ -50,4 +50,4 @@ UNION ALL SELECT landing_id, pos, 'runtime_minutes' AS column_name, CAST(runtime
 UNION ALL SELECT landing_id, pos, 'meta_score' AS column_name, CAST(meta_score AS VARCHAR) AS value FROM wide WHERE meta_score NOT BETWEEN -2147483648 AND 2147483647
 UNION ALL SELECT landing_id, pos, 'no_of_votes' AS column_name, CAST(no_of_votes AS VARCHAR) AS value FROM wide WHERE no_of_votes NOT BETWEEN -2147483648 AND 2147483647
 UNION ALL SELECT landing_id, pos, 'gross_revenue_usd' AS column_name, CAST(gross_revenue_usd AS VARCHAR) AS value FROM wide WHERE gross_revenue_usd NOT BETWEEN -2147483648 AND 2147483647
-UNION ALL SELECT landing_id, pos, 'viewer_rating', CAST(viewer_rating AS VARCHAR) FROM wide WHERE abs(viewer_rating) >= 10
+UNION ALL SELECT landing_id, pos, 'viewer_rating', regexp_replace(regexp_replace(CAST(viewer_rating AS VARCHAR), '(\.\d*?)0+$', '\1'), '\.$', '') FROM wide WHERE abs(viewer_rating) >= 10

@@ -68,10 +68,10 @@ def daily_counts(stream: DataFrame) -> DataFrame:
     """Per source and UTC day of arrival: all landings, good landings, records."""
     judged = L.with_verdict(stream)
     good = F.col("reason").isNull()
-    size = F.when(good, F.size(F.try_variant_get(F.col("__json"), "$.result", "array<variant>"))).otherwise(F.lit(0))
+    size = F.when(good, F.size("__elements")).otherwise(F.lit(0))
     per_landing = judged.select(
         "source",
-        F.to_date(F.col("received_at")).alias("day"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")).alias("day"),
         good.cast("int").alias("__good"),
         size.cast("bigint").alias("__records"),
     )
