@@ -262,7 +262,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
     all_stretches = materialize(
         map_batches(texts, listed, "row long, anchor long, stretch long, first long, windows long", rows=100)
     )
-    anchors = (
+    # Stored, so that Spark can split the join below where an anchor is very common.
+    anchors = materialize(
         all_stretches.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("stretch") != F.max("stretch")).alias("varied"))
         .where("n > 1")
