@@ -37,6 +37,8 @@ VOCABULARY = 1 << 18
 # Marked documents the calibration is fitted on, at most.
 CALIBRATION_ROWS = 20_000
 WINDOW = 16
+# Marks (an id and a number each) sent to every executor, at most; more are joined by a shuffle.
+BROADCAST_MARKS = 1_000_000
 
 
 def words(text: str | None) -> list[str]:
@@ -134,8 +136,12 @@ class ToxicityModel:
 
 
 def _marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``mark`` and text of the marked documents; texts are only shuffled for more than ``BROADCAST_MARKS`` marks."""
     marks = marks.where(F.col("doc_id").isNotNull() & F.col("mark").isNotNull())
-    return docs.select("doc_id", F.col("text").alias("__text")).join(marks.select("doc_id", F.col("mark").cast("int").alias("mark")), "doc_id")
+    marks = marks.select("doc_id", F.col("mark").cast("int").alias("mark"))
+    if marks.count() <= BROADCAST_MARKS:
+        marks = F.broadcast(marks)
+    return docs.select("doc_id", F.col("text").alias("__text")).join(marks, "doc_id")
 
 
 def count_contexts(marked: DataFrame) -> DataFrame:
@@ -188,7 +194,7 @@ def fit(docs: DataFrame, marks: DataFrame) -> ToxicityModel:
         marks, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         return [batch.column(0), [shared.value.features(t, m) for m, t in zip(marks, texts)]]
 
-    rows = _marked(docs, F.broadcast(chosen)).select("mark", "__text")
+    rows = _marked(docs, chosen).select("mark", "__text")
     sample = map_batches(rows, features, "mark int, features array<double>").toPandas()
     model.calibrate(np.array(sample["features"].tolist()), sample["mark"].to_numpy(dtype=float))
     return model
