@@ -3,17 +3,18 @@
 ``folder`` holds the input tables as ``<name>.parquet``: the bronze feed
 (``payload_landings``, ``media_records``, ``ingest_log``) and the published
 silver model (``title_facts``, ``title_genres``, ``title_stars`` and the four
-name tables). Jobs that write tables put them in a new warehouse under the
-session's shared folder (see ``reelhouse.session.shared_root``) and return
-what they wrote, read back; read-only queries return a lazy DataFrame.
+name tables). Jobs that write tables put them in a lasting warehouse under the
+session's shared folder (see ``job_warehouse``) and return what they wrote,
+read back; read-only queries return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import (
@@ -28,17 +29,17 @@ from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, range_violations, unique_violations
 from reelhouse.operators.joins import sized_join
 from reelhouse.operators.keys import unique_id_lookup
-from reelhouse.sources.work import work_scope
+from reelhouse.sources.work import materialize, work_scope
 from reelhouse.operators.ordered import running_max_before
 from reelhouse.operators.profiling import column_summary, null_counts, repeats, value_counts
 from reelhouse.operators.reshape import rows_where
-from reelhouse.plans import bronze, checks, gold, refresh, silver
+from reelhouse.plans import bronze, checks, films, gold, refresh, repair, silver
 from reelhouse.plans.bronze import number_records
-from reelhouse.schemas import RECORD_FIELDS, STAR_FIELDS
+from reelhouse.schemas import RECORD_FIELDS, STAR_FIELDS, TABLE_SPECS, table_schema
 from reelhouse.session import shared_root
 from reelhouse.sources import landings as L
 from reelhouse.sources.tables import read_silver_model, read_table
-from reelhouse.sources.warehouse import CheckFailed, Warehouse, new_run_id
+from reelhouse.sources.warehouse import CheckFailed, Warehouse, new_run_id, row_counts
 from reelhouse.streaming.landings import (
     read_daily_counts,
     read_landing_stream,
@@ -70,16 +71,27 @@ def _model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return read_silver_model(spark, folder)
 
 
+def job_warehouse(spark: SparkSession, folder: str, job: str) -> Warehouse:
+    """The lasting warehouse of ``job`` for the tables of ``folder``.
+
+    It is the same place under the shared folder on every call, so a later run
+    replaces what readers find there:
+    ``job_warehouse(spark, folder, "flat_mart").read("gold", "media_flat_mart")``.
+    """
+    place = folder.rstrip("/")
+    return Warehouse(spark, f"{shared_root(spark)}/reelhouse/{job}/{place.rsplit('/', 1)[-1]}-{zlib.crc32(place.encode()):08x}")
+
+
 def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
     """A fresh warehouse for one run of ``job`` under the shared folder."""
     return Warehouse(spark, f"{shared_root(spark)}/reelhouse/{job}/{new_run_id()}")
 
 
-def _stage_and_publish(spark: SparkSession, job: str, layer: str, tables: dict, make_checks) -> dict[str, DataFrame]:
+def _stage_and_publish(spark: SparkSession, folder: str, job: str, layer: str, tables: dict, make_checks) -> dict[str, DataFrame]:
     """Build and write ``tables`` (name to a function returning the DataFrame)
     into one new stage, check the written copies, publish. Work tables made
     while building are removed once everything is written."""
-    stage = new_warehouse(spark, job).stage(layer)
+    stage = job_warehouse(spark, folder, job).stage(layer)
     try:
         with work_scope(spark):
             written = {name: stage.write(name, build()) for name, build in tables.items()}
@@ -102,14 +114,14 @@ def _dimension_checks(name: str, value_col: str):
 
 def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze load of the landed responses: one raw record row per result element."""
-    wh = new_warehouse(spark, "ingest_payloads")
+    wh = job_warehouse(spark, folder, "ingest_payloads")
     t = refresh.load_bronze(wh, _landings(spark, folder))
     return bronze.flatten_records(t["raw_ranked_media_data"]).withColumnRenamed("load_id", "landing_id")
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Landings the bronze load sets aside, with the reason, written beside bronze."""
-    wh = new_warehouse(spark, "payload_quarantine")
+    wh = job_warehouse(spark, folder, "payload_quarantine")
     return refresh.load_bronze(wh, _landings(spark, folder))["quarantined_landings"]
 
 
@@ -121,7 +133,7 @@ def latest_arrival(landings: DataFrame):
 def ingestion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ingestion log with the audit row of a new bronze load appended."""
     landings = _landings(spark, folder)
-    wh = new_warehouse(spark, "ingestion_audit")
+    wh = job_warehouse(spark, folder, "ingestion_audit")
     wh.seed_audit_log(read_table(spark, folder, "ingest_log"))
     refresh.load_bronze(wh, landings, source="catalogue feed", loaded_at=latest_arrival(landings))
     return wh.audit_log()
@@ -316,31 +328,81 @@ def profile_genre_items(spark: SparkSession, folder: str) -> DataFrame:
     return items.groupBy("genre").agg(F.count(F.lit(1)).alias("item_count")).orderBy(F.desc("item_count"), "genre")
 
 
+def preferred_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, directors and stars written in several ways, each with its most frequent spelling."""
+    kinds = {"Series_Title": "title", "Director": "director", **dict.fromkeys(STAR_FIELDS, "star")}
+    texts = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("spelling")) for c, kind in kinds.items()])
+    counts = (
+        _flat(spark, folder)
+        .select(F.explode(texts).alias("t"))
+        .select("t.*")
+        .where(F.col("spelling").isNotNull())
+        .groupBy("kind", "spelling")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    same_name = Window.partitionBy("kind", F.lower(F.trim("spelling")))
+    best = F.min(F.struct(-F.col("occurrences"), F.col("spelling").alias("text"))).over(same_name)
+    return (
+        counts.withColumn("preferred", best["text"])
+        .where(F.col("spelling") != F.col("preferred"))
+        .select("kind", "spelling", "preferred", "occurrences")
+    )
+
+
+# -- films across loads ---------------------------------------------------------
+
+
+def film_catalogue_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the snapshot loads into the lasting film catalogue; the newest listing of a film wins.
+
+    The catalogue is kept in this job's warehouse, where later runs find it.
+    One merge at a time is assumed; readers see the old or the new catalogue.
+    """
+    wh = job_warehouse(spark, folder, "film_catalogue_merge")
+    run = wh.latest_run("gold")
+    known = {n: wh.read("gold", n, run) if run else None for n in ("film_loads", "film_listings")}
+    records = _records(spark, folder)
+    with wh.publishing() as stage, work_scope(spark):
+        gold_stage = stage("gold")
+        new = materialize(films.film_loads(records, read_table(spark, folder, "record_films")))
+        loads = gold_stage.write("film_loads", films.merge_loads(known["film_loads"], new))
+        newest = films.merge_listings(known["film_listings"], films.newest_listings(records, new))
+        listings = gold_stage.write("film_listings", newest)
+        merged = gold_stage.write("film_catalogue", films.catalogue(listings, loads))
+        gold_stage.require({"film_catalogue:primary_key": key_violations(merged, ["film_id"])})
+    return merged
+
+
+def title_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each film's votes and rating moved between consecutive loads that list it."""
+    return films.snapshot_changes(_records(spark, folder), read_table(spark, folder, "record_films"))
+
+
 # -- silver from records ------------------------------------------------------
 
 
 def dim_directors(spark: SparkSession, folder: str) -> DataFrame:
     """Director dimension with ids in order of first appearance, written after its checks."""
     t = {"directors": lambda: silver.directors_dimension(_flat(spark, folder))}
-    return _stage_and_publish(spark, "dim_directors", "silver", t, _dimension_checks("directors", "director"))["directors"]
+    return _stage_and_publish(spark, folder, "dim_directors", "silver", t, _dimension_checks("directors", "director"))["directors"]
 
 
 def dim_certificates(spark: SparkSession, folder: str) -> DataFrame:
     """Certificate dimension with ids in order of first appearance, written after its checks."""
     t = {"certificates": lambda: silver.certificates_dimension(_flat(spark, folder))}
-    return _stage_and_publish(spark, "dim_certificates", "silver", t, _dimension_checks("certificates", "certificate"))["certificates"]
+    return _stage_and_publish(spark, folder, "dim_certificates", "silver", t, _dimension_checks("certificates", "certificate"))["certificates"]
 
 
 def dim_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Star dimension with ids given column by column, written after its checks."""
     t = {"stars": lambda: silver.stars_dimension(_flat(spark, folder))}
-    return _stage_and_publish(spark, "dim_stars", "silver", t, _dimension_checks("stars", "star"))["stars"]
+    return _stage_and_publish(spark, folder, "dim_stars", "silver", t, _dimension_checks("stars", "star"))["stars"]
 
 
 def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Genre dimension with ids in order of first appearance, written after its checks."""
     t = {"genres": lambda: silver.genres_dimension(_flat(spark, folder))}
-    return _stage_and_publish(spark, "dim_genres", "silver", t, _dimension_checks("genres", "genre"))["genres"]
+    return _stage_and_publish(spark, folder, "dim_genres", "silver", t, _dimension_checks("genres", "genre"))["genres"]
 
 
 def silver_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,7 +421,7 @@ def silver_dimensions(spark: SparkSession, folder: str) -> DataFrame:
             out.update(_dimension_checks(name, col)(w))
         return out
 
-    w = _stage_and_publish(spark, "silver_dimensions", "silver", t, make_checks)
+    w = _stage_and_publish(spark, folder, "silver_dimensions", "silver", t, make_checks)
     return reduce(
         lambda a, b: a.unionByName(b),
         [
@@ -370,10 +432,9 @@ def silver_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_stage(spark: SparkSession, folder: str, job: str):
-    """A new silver stage with the numbered records written into it."""
-    stage = new_warehouse(spark, job).stage("silver")
-    numbered = stage.write(refresh.NUMBERED, number_records(_flat(spark, folder)))
-    return stage, numbered
+    """A new silver stage, and the numbered records stored beside it."""
+    stage = job_warehouse(spark, folder, job).stage("silver")
+    return stage, materialize(number_records(_flat(spark, folder)))
 
 
 _DIMENSIONS = {
@@ -464,9 +525,10 @@ def silver_bridges(spark: SparkSession, folder: str) -> DataFrame:
 
 def _silver_from_records(spark: SparkSession, folder: str, job: str) -> dict[str, DataFrame]:
     """The seven silver tables built and written (unchecked, unpublished) for a gold query."""
-    stage = new_warehouse(spark, job).stage("silver")
+    stage = job_warehouse(spark, folder, job).stage("silver")
     try:
-        return refresh.build_silver(stage, _flat(spark, folder), publish=False)
+        with work_scope(spark):
+            return refresh.build_silver(stage, _flat(spark, folder), check=False)
     except BaseException:
         stage.discard()
         raise
@@ -590,7 +652,7 @@ def publish_silver(spark: SparkSession, folder: str) -> DataFrame:
     Returns per table its violation count and whether the run was published.
     """
     m = _model(spark, folder)
-    stage = new_warehouse(spark, "publish_silver").stage("silver")
+    stage = job_warehouse(spark, folder, "publish_silver").stage("silver")
     try:
         written = {name: stage.write(name, df) for name, df in m.items()}
         report = checks.constraint_report(written, checks.CATALOGUE).groupBy("table_name").agg(F.sum("violations").alias("violations"))
@@ -611,6 +673,65 @@ def publish_silver(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def silver_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair repeated names, repeated pairs and missing parents, then publish the seven tables together.
+
+    Bridge rows set aside are published beside them as ``<table>_set_aside``.
+    Returns per table how many rows came in, moved, missed a parent and were published.
+    """
+    names = checks.CATALOGUE
+    with job_warehouse(spark, folder, "silver_repair").publishing() as stage, work_scope(spark):
+        silver_stage = stage("silver")
+        repaired = repair.repair(_model(spark, folder), names, store=materialize)
+        written = silver_stage.write_all({n: lambda r=r: r.kept for n, r in repaired.items()})
+        for name, r in repaired.items():
+            if r.set_aside is not None:
+                silver_stage.write(f"{name}_set_aside", r.set_aside)
+        silver_stage.require(checks.publish_checks(written, names))
+        given = reduce(lambda a, b: a.unionByName(b), [repair.input_counts(n, r) for n, r in repaired.items()]).collect()
+    published = row_counts(written)
+    return spark.createDataFrame(
+        [(*r, published[r["table_name"]]) for r in given],
+        "table_name string, input_rows bigint, moved_rows bigint, orphan_rows bigint, published_rows bigint",
+    )
+
+
+def silver_table_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the silver layer by its seven empty typed tables; returns their columns and declared keys."""
+    wh = job_warehouse(spark, folder, "silver_table_reset")
+    new_name = {getattr(checks.CATALOGUE, part): getattr(checks.SILVER, part) for part in vars(checks.SILVER)}
+    with wh.publishing() as stage:
+        silver_stage = stage("silver")
+        held = {new_name[n]: silver_stage.write(new_name[n], df) for n, df in _model(spark, folder).items()}
+    removed = row_counts(held)
+    empty = wh.reset_layer("silver", {n: table_schema("silver", n) for n in TABLE_SPECS["silver"]})
+    left = row_counts(empty)
+    unique = set(checks.SILVER.name_tables)
+    parents = {(child, column): f"{parent}.id" for child, column, parent in checks.SILVER.references}
+    bridges = {n for n, _ in checks.SILVER.bridges}
+    rows = [
+        (
+            name,
+            position,
+            field.name,
+            field.dataType.simpleString(),
+            name in bridges or field.name == "id",
+            (name, field.name) in unique,
+            parents.get((name, field.name)),
+            removed[name],
+            left[name],
+            None if name in bridges else 1,
+        )
+        for name, table in empty.items()
+        for position, field in enumerate(table.schema, 1)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "table_name string, position int, column_name string, data_type string, in_primary_key boolean, is_unique boolean, "
+        "refers_to string, removed_rows bigint, row_count bigint, next_id int",
+    )
+
+
 # -- gold from the published silver model ----------------------------------------
 
 
@@ -622,10 +743,49 @@ def flat_mart(spark: SparkSession, folder: str) -> DataFrame:
             m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"]
         )
 
-    written = _stage_and_publish(spark, "flat_mart", "gold", {"media_flat_mart": mart}, lambda t: {})
+    written = _stage_and_publish(spark, folder, "flat_mart", "gold", {"media_flat_mart": mart}, lambda t: {})
     return written["media_flat_mart"]
 
 
+def _mean(column: str):
+    """The mean of an exact decimal column as a double; the sum stays exact. Null without values."""
+    return F.when(F.count(column) > 0, F.sum(column).cast("double") / F.count(column))
+
+
+def mart_decade_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, mean rating and revenue per genre and release decade, read from the published mart."""
+    flat_mart(spark, folder)
+    mart = job_warehouse(spark, folder, "flat_mart").read("gold", "media_flat_mart")
+    decade = (F.floor(F.col("released_year") / 10) * 10).cast("int")
+    titles = mart.select("id", "genre", decade.alias("decade"), "viewer_rating", "gross_revenue_usd").distinct()
+    return titles.groupBy("genre", "decade").agg(
+        F.count(F.lit(1)).alias("titles"),
+        _mean("viewer_rating").alias("mean_viewer_rating"),
+        F.count("gross_revenue_usd").alias("titles_with_revenue"),
+        F.sum("gross_revenue_usd").cast("bigint").alias("total_gross_revenue_usd"),
+    )
+
+
+def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two stars that share a title: on how many titles, and those titles' mean rating."""
+    m = _model(spark, folder)
+    facts = m["title_facts"].select(F.col("id").alias("media_id"), "viewer_rating")
+    cast = m["title_stars"].select("media_id", "star_id").distinct()
+    first = cast.join(facts, "media_id").withColumnRenamed("star_id", "star_id_1")
+    pairs = (
+        first.join(cast.withColumnRenamed("star_id", "star_id_2"), "media_id")
+        .where(F.col("star_id_1") < F.col("star_id_2"))
+        .groupBy("star_id_1", "star_id_2")
+        .agg(
+            F.count(F.lit(1)).alias("titles_together"),
+            _mean("viewer_rating").alias("mean_viewer_rating"),
+        )
+    )
+    for i in (1, 2):
+        pairs = pairs.join(m["star_names"].select(F.col("id").alias(f"star_id_{i}"), F.col("star").alias(f"star_{i}")), f"star_id_{i}", "left")
+    return pairs.select("star_id_1", "star_id_2", "star_1", "star_2", "titles_together", "mean_viewer_rating")
+
+
 def mart_median_gross(spark: SparkSession, folder: str) -> DataFrame:
     """The mart's fan-out-weighted median revenue, with the mart's row counts."""
     m = _model(spark, folder)
@@ -652,7 +812,7 @@ def null_key_groups(spark: SparkSession, folder: str) -> DataFrame:
 def gold_directors(spark: SparkSession, folder: str) -> DataFrame:
     """The director name table copied to gold with the same ids."""
     names = read_table(spark, folder, "director_names").select("id", "director")
-    written = _stage_and_publish(spark, "gold_directors", "gold", {"directors": lambda: names}, lambda t: {})
+    written = _stage_and_publish(spark, folder, "gold_directors", "gold", {"directors": lambda: names}, lambda t: {})
     return written["directors"]
 
 
@@ -667,7 +827,7 @@ def director_metrics(spark: SparkSession, folder: str) -> DataFrame:
             "director_metrics:foreign_key:director_id": foreign_key_violations(w["director_metrics"], "director_id", w["directors"], "id"),
         }
 
-    return _stage_and_publish(spark, "director_metrics", "gold", t, make_checks)["director_metrics"]
+    return _stage_and_publish(spark, folder, "director_metrics", "gold", t, make_checks)["director_metrics"]
 
 
 def star_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -691,7 +851,7 @@ def genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
     def make_checks(w):
         return {"genre_metrics:primary_key": key_violations(w["genre_metrics"], ["genre_id"])}
 
-    return _stage_and_publish(spark, "genre_metrics", "gold", t, make_checks)["genre_metrics"]
+    return _stage_and_publish(spark, folder, "genre_metrics", "gold", t, make_checks)["genre_metrics"]
 
 
 def gold_director_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -706,7 +866,7 @@ def gold_director_tables(spark: SparkSession, folder: str) -> DataFrame:
         }
 
     try:
-        w = _stage_and_publish(spark, "gold_director_tables", "gold", t, make_checks)
+        w = _stage_and_publish(spark, folder, "gold_director_tables", "gold", t, make_checks)
     except CheckFailed:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return spark.createDataFrame([(n, w[n].count()) for n in ("directors", "director_metrics")], "table_name string, row_count bigint")
@@ -715,14 +875,10 @@ def gold_director_tables(spark: SparkSession, folder: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the four gold tables from the published silver model."""
     m = _model(spark, folder)
-    stage = new_warehouse(spark, "gold_refresh").stage("gold")
-    try:
+    with job_warehouse(spark, folder, "gold_refresh").publishing() as stage, work_scope(spark):
         g = refresh.build_gold(
-            stage, m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"]
+            stage("gold"), m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"]
         )
-    except BaseException:
-        stage.discard()
-        raise
     rows = refresh.table_counts([("gold", g, refresh.GOLD_TABLES)])
     return refresh.counts_frame(spark, rows, with_layer=False)
 
@@ -731,7 +887,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refresh_warehouse(spark: SparkSession, folder: str, job: str) -> Warehouse:
-    wh = new_warehouse(spark, job)
+    wh = job_warehouse(spark, folder, job)
     wh.seed_audit_log(read_table(spark, folder, "ingest_log"))
     return wh
 
@@ -756,20 +912,20 @@ def refresh_after_stop(spark: SparkSession, folder: str, stop_after: str = "rank
 def concurrent_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Two full refreshes of one warehouse at once; returns what a reader then sees.
 
-    Rows: ``layer, table_name, row_count`` of the newest published run of
-    each layer, and ``published_runs``, the number of complete runs of it.
+    Rows: ``layer, table_name, row_count`` of the newest published run, and
+    ``published_runs``, the number of complete runs.
     """
-    wh = _refresh_warehouse(spark, folder, "concurrent_refresh")
+    wh = new_warehouse(spark, "concurrent_refresh")
+    wh.seed_audit_log(read_table(spark, folder, "ingest_log"))
     records = _records(spark, folder)
     with ThreadPoolExecutor(max_workers=2) as pool:
         runs = [pool.submit(refresh.full_refresh, wh, records, None, f"full refresh {i}") for i in (1, 2)]
         for r in runs:
             r.result()
-    rows = []
-    for layer, names in (("silver", refresh.SILVER_TABLES), ("gold", refresh.GOLD_TABLES)):
-        n_runs = len(wh.published_runs(layer))
-        for name in names:
-            rows.append((layer, name, wh.read(layer, name).count(), n_runs))
+    seen = wh.snapshot(("silver", "gold"))
+    layers = (("silver", refresh.SILVER_TABLES), ("gold", refresh.GOLD_TABLES))
+    tables = [(layer, {name: wh.read(layer, name, seen[layer]) for name in names}, names) for layer, names in layers]
+    rows = [(*row, len(wh.published_runs(row[0]))) for row in refresh.table_counts(tables)]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, published_runs bigint")
 
 

@@ -122,10 +122,5 @@ def coerce_decimal(col: Column | str, precision: int = 2, scale: int = 1, what:
     ).otherwise(F.raise_error(F.concat(F.lit(f"{what} does not fit decimal({precision},{scale}): "), d.cast("string"))))
 
 
-def exact_decimal_value(col: Column | str) -> Column:
-    """Lenient exact decimal read with no range check, for range reports."""
-    return exact_number(col)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

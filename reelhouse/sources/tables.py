@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from reelhouse.schemas import RECORD_FIELDS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,17 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze snapshot: ``(load_id, pos, result)`` with ``result`` a struct of 17 texts."""
-    return read_table(spark, folder, "media_records")
-
-
-def flat_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze records with the 17 record fields lifted to columns."""
-    raw = read_records(spark, folder)
-    return raw.select("load_id", "pos", *[F.col(f"result.{f}").alias(f) for f in RECORD_FIELDS])
-
-
 def read_silver_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The published silver model: fact, two bridges and four name tables."""
     names = (

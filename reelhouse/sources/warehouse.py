@@ -1,31 +1,33 @@
-"""A layered table store with all-or-nothing publishing of each stage.
+"""A layered table store with all-or-nothing publishing of each run.
 
 Layout under a root folder (any Hadoop file system: HDFS, object storage,
 a shared mount)::
 
     <root>/<layer>/_runs/<run id>/<table>/       Parquet files of one table
-    <root>/<layer>/_runs/<run id>/_PUBLISHED      marker, written last
+    <root>/_published/<run id>                    marker, written last
     <root>/bronze/ingestion_metadata/             append-only audit log
 
-A stage (the tables of one layer that belong together) is written into a new
-run folder that readers ignore. Constraint checks run on the written tables;
-only when none returns a row is the marker written, which makes all of the
-stage's tables visible in one step. Readers take the newest run with a
-marker, so a failed or stopped run leaves the last good output readable, and
-two refreshes running at once each publish a complete run. Run ids start
-with a nanosecond clock reading, so their text order is their time order.
+A run writes the tables of one or more layers into new folders that readers
+ignore. Constraint checks run on the written tables; only when none returns a
+row is the run's one marker written, which makes the tables of all its layers
+visible in one step. Readers take the newest run with a marker, so a failed or
+stopped run leaves the last good output readable, and two refreshes running at
+once each publish a complete run. A reader of several tables takes a
+``snapshot`` first, which fixes the runs it reads. Run ids start with a
+nanosecond clock reading, so their text order is their time order.
 
-Writing each stage and reading it back also cuts the lineage: later stages
+Writing each layer and reading it back also cuts the lineage: later layers
 start from stored tables, and a lost executor costs a re-read, not a
-re-run of earlier stages.
+re-run of earlier layers.
 """
 
 from __future__ import annotations
 
+import contextlib
 import threading
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.schemas import AUDIT_SCHEMA
 
-MARKER = "_PUBLISHED"
+PUBLISHED = "_published"
 
 # One lock per audit log location: appends from threads of one application
 # claim ids one at a time. Separate applications rely on the file system's
@@ -119,9 +121,12 @@ class Warehouse:
     def _runs_dir(self, layer: str) -> str:
         return f"{self.root}/{layer}/{RUNS}"
 
+    def marker(self, run: str) -> str:
+        return f"{self.root}/{PUBLISHED}/{run}"
+
     def published_runs(self, layer: str) -> list[str]:
-        runs = sorted(self.fs.list_dirs(self._runs_dir(layer)))
-        return [r for r in runs if self.fs.exists(f"{self._runs_dir(layer)}/{r}/{MARKER}")]
+        published = set(self.fs.list_names(f"{self.root}/{PUBLISHED}"))
+        return sorted(published.intersection(self.fs.list_dirs(self._runs_dir(layer))))
 
     def latest_run(self, layer: str) -> str | None:
         runs = self.published_runs(layer)
@@ -137,13 +142,41 @@ class Warehouse:
         """The table as of the newest published run of ``layer``."""
         return self.spark.read.parquet(self.table_location(layer, table, run))
 
-    def has(self, layer: str) -> bool:
-        return self.latest_run(layer) is not None
+    def snapshot(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> dict[str, str]:
+        """The run to read each layer from, all as of one moment; layers never published are left out.
+
+        The markers are listed once, so a refresh that publishes meanwhile
+        shows in every layer or in none.
+        """
+        published = set(self.fs.list_names(f"{self.root}/{PUBLISHED}"))
+        runs = {layer: published.intersection(self.fs.list_dirs(self._runs_dir(layer))) for layer in layers}
+        return {layer: max(found) for layer, found in runs.items() if found}
 
     # -- writing -----------------------------------------------------------
     def stage(self, layer: str) -> Stage:
         return Stage(self, layer, new_run_id())
 
+    @contextlib.contextmanager
+    def publishing(self) -> Iterator[Callable[[str], Stage]]:
+        """Open stages of several layers that become visible together when the block ends.
+
+        Yields a function from a layer to its stage. An exception inside the
+        block removes what the stages wrote and publishes nothing.
+        """
+        run, stages = new_run_id(), []
+
+        def open_stage(layer: str) -> Stage:
+            stages.append(Stage(self, layer, run))
+            return stages[-1]
+
+        try:
+            yield open_stage
+            self.fs.touch(self.marker(run))
+        except BaseException:
+            for stage in stages:
+                stage.discard()
+            raise
+
     def create_layers(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> None:
         """Create the layer folders if they are absent."""
         for layer in layers:
@@ -236,19 +269,13 @@ class Stage:
         self.layer = layer
         self.run = run
         self.location = f"{warehouse._runs_dir(layer)}/{run}"
-        self.tables: dict[str, str] = {}
-        self.published = False
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this stage and return it read back."""
         path = f"{self.location}/{name}"
         df.write.mode("overwrite").parquet(path)
-        self.tables[name] = path
         return self.warehouse.spark.read.parquet(path)
 
-    def read(self, name: str) -> DataFrame:
-        return self.warehouse.spark.read.parquet(self.tables[name])
-
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]], threads: int = 4) -> dict[str, DataFrame]:
         """Build and write independent tables at the same time; returns them read back.
 
@@ -276,16 +303,23 @@ class Stage:
         rows = reduce(lambda a, b: a.unionByName(b), counted).collect()
         return {r["check"]: r["n"] for r in rows if r["n"]}
 
-    def publish(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]] | None = None) -> None:
-        """Publish if every check is empty; otherwise remove this run's files and raise."""
-        failures = self.check(checks or {})
+    def require(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
+        """Raise ``CheckFailed`` unless every check is empty."""
+        failures = self.check(checks)
         if failures:
-            self.discard()
             raise CheckFailed(failures)
-        self.warehouse.fs.touch(f"{self.location}/{MARKER}")
-        self.published = True
+
+    def publish(self, checks: Mapping[str, DataFrame | Callable[[], DataFrame]] | None = None) -> None:
+        """Publish this stage alone if every check is empty; otherwise remove its files and raise."""
+        try:
+            self.require(checks or {})
+        except CheckFailed:
+            self.discard()
+            raise
+        self.warehouse.fs.touch(self.warehouse.marker(self.run))
 
     def discard(self) -> None:
         """Remove this run's unpublished files (only ever files this stage wrote)."""
-        if not self.published and self.warehouse.fs.exists(self.location):
-            self.warehouse.fs.delete(self.location)
+        fs = self.warehouse.fs
+        if not fs.exists(self.warehouse.marker(self.run)) and fs.exists(self.location):
+            fs.delete(self.location)

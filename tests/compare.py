@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "media_records",
+    "record_films",
     "payload_landings",
     "ingest_log",
     "title_facts",

@@ -58,29 +58,89 @@ def test_concurrent_appends_get_distinct_ids(spark, tmp_path):
     assert ids == [1, 2, 3]
 
 
-@pytest.mark.parametrize("stop_after", ["stars", "media_stars", "media_flat_mart"])
-def test_refresh_after_stop_matches_uninterrupted_run(spark, tmp_path, data_root, stop_after):
+@pytest.mark.parametrize("stop_after", ["stars", "silver", "media_flat_mart", "gold"])
+def test_stopped_refresh_leaves_the_last_complete_run(spark, tmp_path, data_root, stop_after):
     folder = os.path.join(data_root, "sf0.001")
     records = read_table(spark, folder, "media_records")
-    clean = Warehouse(spark, str(tmp_path / "clean"))
-    expected = refresh.full_refresh(clean, records)
-
-    wh = Warehouse(spark, str(tmp_path / "stopped"))
-    wh.seed_audit_log(read_table(spark, folder, "ingest_log"))
-    audit_before = wh.audit_log().count()
+    wh = Warehouse(spark, str(tmp_path))
+    first = refresh.full_refresh(wh, records.where("pos < 5"))
+    seen = wh.snapshot()
     with pytest.raises(refresh.RefreshStopped):
         refresh.full_refresh(wh, records, stop_after=stop_after)
-    # Readers never see the stopped run's gold, and silver only if it published whole.
-    if stop_after not in ("silver", "media_flat_mart", "director_metrics"):
-        assert wh.latest_run("silver") is None
-    assert wh.latest_run("gold") is None
+    assert wh.snapshot() == seen and seen["silver"] == seen["gold"]
+    assert wh.read("silver", "ranked_media").count() == dict((n, c) for _, n, c in first)["ranked_media"]
+    assert wh.audit_log().count() == 1
+
+
+def test_refresh_after_stop_matches_uninterrupted_run(spark, tmp_path, data_root):
+    records = read_table(spark, os.path.join(data_root, "sf0.001"), "media_records")
+    clean, wh = Warehouse(spark, str(tmp_path / "clean")), Warehouse(spark, str(tmp_path / "stopped"))
+    expected = refresh.full_refresh(clean, records)
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.full_refresh(wh, records, stop_after="media_stars")
+    assert wh.snapshot() == {}
     assert refresh.full_refresh(wh, records) == expected
     for layer, tables in (("silver", refresh.SILVER_TABLES), ("gold", refresh.GOLD_TABLES)):
+        assert sorted(os.listdir(wh.table_location(layer, "").rstrip("/"))) == sorted(tables)
         for name in tables:
-            a = clean.read(layer, name)
-            b = wh.read(layer, name)
+            a, b = clean.read(layer, name), wh.read(layer, name)
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, name)
-    assert wh.audit_log().count() - audit_before <= 2
+
+
+def test_reader_during_refreshes_sees_whole_runs(spark, tmp_path, data_root):
+    records = read_table(spark, os.path.join(data_root, "sf0.001"), "media_records")
+    wh = Warehouse(spark, str(tmp_path))
+    refresh.full_refresh(wh, records.where("pos < 5"))
+    seen = []
+    writer = threading.Thread(target=refresh.full_refresh, args=(wh, records))
+    writer.start()
+    while writer.is_alive():
+        seen.append(wh.snapshot(("silver", "gold")))
+        writer.join(0.2)
+    seen.append(wh.snapshot(("silver", "gold")))
+    assert all(s["silver"] == s["gold"] for s in seen)
+    assert len({s["gold"] for s in seen}) == 2
+
+
+def test_jobs_keep_one_lasting_place_per_folder(spark, tmp_path, data_root):
+    source, folder = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    for name in ("payload_landings", "ingest_log", "director_names"):
+        read_table(spark, source, name).write.parquet(f"{folder}/{name}.parquet")
+    before = read_table(spark, folder, "ingest_log").agg(F.count("*"), F.max("load_id")).first()
+    catalogue.ingestion_audit(spark, folder)
+    after = catalogue.ingestion_audit(spark, folder).agg(F.count("*"), F.max("load_id")).first()
+    assert (after[0], after[1]) == (before[0] + 2, before[1] + 2)
+
+    catalogue.gold_directors(spark, folder)
+    spark.createDataFrame([(7, "Made Up")], "id long, director string").write.mode("overwrite").parquet(f"{folder}/director_names.parquet")
+    catalogue.gold_directors(spark, folder)
+    found = catalogue.job_warehouse(spark, folder, "gold_directors").read("gold", "directors")
+    assert [tuple(r) for r in found.collect()] == [(7, "Made Up")]
+
+
+def test_missing_genre_or_star_stops_a_bridge(spark, data_root):
+    from reelhouse.plans import silver
+    from reelhouse.plans.bronze import flatten_records, number_records
+
+    numbered = number_records(flatten_records(read_table(spark, os.path.join(data_root, "sf0.001"), "media_records")))
+    for bridge, column in ((silver.genre_bridge, "genre"), (silver.star_bridge, "star")):
+        with pytest.raises(Exception, match=f"{column} missing from its dimension"):
+            bridge(numbered, spark.createDataFrame([(1, "Made Up")], f"id int, {column} string")).collect()
+
+
+def test_table_reset_lists_declared_columns(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = {(r["table_name"], r["column_name"]): r for r in catalogue.silver_table_reset(spark, folder).collect()}
+    assert len(rows) == 25
+    assert {r["row_count"] for r in rows.values()} == {0}
+    fact = rows["ranked_media", "director_id"]
+    assert (fact["position"], fact["data_type"], fact["refers_to"], fact["next_id"]) == (11, "int", "directors.id", 1)
+    assert fact["removed_rows"] == read_table(spark, folder, "title_facts").count()
+    assert {k for k, r in rows.items() if r["is_unique"]} == {
+        ("directors", "director"), ("stars", "star"), ("genres", "genre"), ("certificates", "certificate")
+    }
+    assert rows["media_stars", "star_id"]["in_primary_key"] and rows["media_stars", "star_id"]["next_id"] is None
+    assert catalogue.job_warehouse(spark, folder, "silver_table_reset").read("silver", "stars").count() == 0
 
 
 def test_rerun_gives_identical_tables_and_one_more_audit_row(spark, tmp_path, data_root):
