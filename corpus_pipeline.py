@@ -17,6 +17,8 @@ from reelhouse.sources.work import materialize
 
 # Toxicity score from which a document is rejected.
 REJECT_FROM = 0.7
+# Words of a passage that may stand only once in the corpus.
+PASSAGE_WORDS = 50
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the passages that occur more than once; its text may be empty then."""
-    left = repeated_passages.remove_repeats(docs, as_text=True)
+    """Every document without the passages of ``PASSAGE_WORDS`` words that occur more than once; its text may be empty then."""
+    left = repeated_passages.remove_repeats(docs, as_text=True, words=PASSAGE_WORDS)
     return left.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(docs.columns)
 
 

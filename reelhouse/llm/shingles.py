@@ -26,18 +26,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of one text starts and ends."""
+    inside = np.r_[False, ~_SPACES[np.frombuffer(data, np.uint8)], False]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """The hash of each word of one text."""
     raw = np.frombuffer(data, np.uint8)
-    inside = np.r_[False, ~_SPACES[raw], False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_edges(data)
     if not len(starts):
         return np.zeros(0, np.uint64)
     # Sum of (byte code x step ** place in the word), by powers that run over each word.
     place = np.arange(len(raw)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(raw)]))
     values = _BYTE[raw] * _powers(int(place.max()) + 1)[place]
-    values[~inside[1:-1]] = 0
+    values[_SPACES[raw]] = 0
     return mixed(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
 
 

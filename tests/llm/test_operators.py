@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelhouse.llm import (
     components,
     fingerprints,
@@ -115,6 +116,33 @@ def test_repeated_passages_match_every_window(docs, nothing, monkeypatch, block)
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_pipeline_removes_passages_of_fifty_short_words(spark):
+    """Made-up words: runs of 51 and of 49 words in two documents each, and 400 bytes without spaces."""
+    passage, short = [" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 51), ("q", 49))]
+    unspaced = "".join(chr(0x4E00 + i * 7) for i in range(140))
+    own = lambda n: " ".join(f"own{n}x{i}" for i in range(60))
+    texts = [f"{own(i)} {p} {own(i + 9)}" for i, p in enumerate((passage, passage.replace(" ", "\n"), short, short, f"甲{unspaced}", f"乙乙{unspaced}"))] + ["short", ""]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = [r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").orderBy("doc_id").collect()]
+    gone = [passage, passage.replace(" ", "\n"), "", "", unspaced + " own1", unspaced + " own1", "", ""]
+    assert len(passage) < 400 and kept == [t.replace(g, "") if g else t for t, g in zip(texts, gone)]
+
+
+def test_repeated_words_match_every_window(docs):
+    """Every run of 20 words that occurs twice goes, and nothing else where no 10,000 bytes are equal."""
+    data = [(t or "").split() for t in _texts()]
+    seen = collections.Counter(tuple(d[i : i + 20]) for d in data for i in range(len(d) - 19))
+    expected = []
+    for d in data:
+        gone = {i + k for i in range(len(d) - 19) if seen[tuple(d[i : i + 20])] > 1 for k in range(20)}
+        expected.append([w for i, w in enumerate(d) if i not in gone])
+    for block in (2_000, 1):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(repeated_passages, "BLOCK", block)
+            found = repeated_passages.remove_repeats(docs, 10_000, True, words=20).orderBy("doc_id").collect()
+        assert [r["kept"].split() for r in found] == expected
+
+
 def test_tokens_are_those_of_the_tokenizer(docs, odd, nothing, tmp_path):
     full = Tokenizer.from_file(tokenizer_path())
     expected = {i: full.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(_texts())}
