@@ -275,6 +275,26 @@ def test_toxic_words_are_learnt(spark, nothing):
     assert toxicity.score(nothing, toxicity.fit(nothing, marks)).count() == 0
 
 
+def test_toxic_words_count_when_rare_or_inflected(spark, monkeypatch):
+    """Made-up words; "zonk" and "quux" stand for insults. Counts that are not held are joined, with the same scores."""
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choice("abcdefghij") for _ in range(3))
+    text = lambda *insults: " ".join([*(word() for _ in range(60)), *insults, word()])
+    rows = [(i, text(*[["zonk", "quux"][i % 2]] * 2) if i % 5 == 0 else text()) for i in range(300)]
+    rows += [(300, text("rarely", "rarely")), (301, text("rarely"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = docs.select("doc_id", ((F.col("doc_id") % 5 == 0) | (F.col("doc_id") > 299)).cast("int").alias("mark"))
+    new = spark.createDataFrame([(0, text("zonks", "quuxed")), (1, text("zonking", "zonked")), (2, text()), (3, None)], "doc_id long, text string")
+    model = toxicity.fit(docs, marks)
+    scores = [r["score"] for r in toxicity.score(new, model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) >= 0.7 > max(scores[2:])
+    assert model.features(["rarely"])[0, 0] > 0.5
+    monkeypatch.setattr(toxicity, "HELD", 200)
+    joined = toxicity.fit(docs, marks)
+    assert joined.rest is not None and len(joined.keys) <= 200
+    assert [r["score"] for r in toxicity.score(new, joined).orderBy("doc_id").collect()] == pytest.approx(scores)
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body class="has-sidebar">
     <header><p>Site name</p></header><nav><ul><li><a href="/">Home</a></li></ul></nav>
