@@ -2,15 +2,16 @@
 
 A source's target is its weight's share of all words, at most ``repeats``
 times its own words; what a source cannot take is shared out again by weight.
-The mix is then cut into equal blocks of words. Every block goes to the source
+The mix is then cut into equal blocks of one word at most, so that no source is
+too small for a block, however large the others are. Every block goes to the source
 with the highest quotient target / (2 x blocks so far + 1), which gives whole
 numbers of blocks that stay proportional from the first output shard to the
 last. Each source's documents are put in a seeded order, and its blocks are
 read off that order from the start, around again where it has more blocks than
 words.
 
-Only the table of sources (one row each) and the fixed number of blocks are
-ever ordered as a whole. A document's place in its source is the sum of hash
+Only the table of sources (one row each) and a few blocks of each source are
+ever ordered as a whole; the others are won by division. A document's place in its source is the sum of hash
 buckets before its own plus a running sum inside the bucket, so a source with
 a third of all rows is spread over tasks.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from reelhouse.session import shuffle_partitions
 
 SHARDS = 64
+# Blocks of each shard, at least; a shard of more words has a block for every word.
 BLOCKS_PER_SHARD = 1_024
 REPEATS = 3
 
@@ -60,25 +62,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], repeats: int = REPE
     )
 
 
-def shard_quotas(targets: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS_PER_SHARD) -> DataFrame:
+def shard_quotas(targets: DataFrame, shards: int = SHARDS, blocks: int | None = None) -> DataFrame:
     """``place``, ``shard`` and ``quota``: the blocks each source gives to each output shard.
 
-    No source can win more than its share of the blocks plus half a block for
-    every source, so only that many quotients of each are ordered.
+    The blocks up to the end of a shard are those with the highest quotients.
+    With n sources, a source surely wins its share of the blocks less n / 2,
+    and can win no more than its share of the blocks plus n / 2, each rounded;
+    only the quotients between are ordered.
     """
-    total = shards * blocks
-    everything = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(everything)
-    most = F.ceil(share * (total + F.count(F.lit(1)).over(everything) / 2) + 0.5)
+    everything, upto = Window.partitionBy(), Window.partitionBy("end")
+    words = F.sum("target").over(everything)
+    size = F.greatest(F.lit(BLOCKS_PER_SHARD), F.ceil(words / shards)) if blocks is None else F.lit(blocks)
+    share, total, half = F.col("share"), F.col("total"), F.col("sources") / 2
     quotients = (
-        targets.withColumn("most", most)
-        .where("target > 0")
-        .select("place", "target", F.explode(F.sequence(F.lit(1).cast("long"), "most")).alias("seat"))
+        targets.where("target > 0")
+        .select("place", "target", (F.col("target") / words).alias("share"), F.count(F.lit(1)).over(everything).alias("sources"), size.alias("size"))
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.lit(shards))))
+        .withColumn("total", F.col("end") * F.col("size"))
+        .withColumn("sure", F.greatest(F.lit(0), F.floor(share * (total - half) + 0.5) - 1).cast("long"))
+        .withColumn("open", total - F.sum("sure").over(upto))
+        .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, F.ceil(share * (total + half) + 0.5) + 1)))
         .withColumn("quotient", F.col("target") / (2 * F.col("seat") - 1))
     )
-    order = F.row_number().over(Window.orderBy(F.desc("quotient"), "place", "seat"))
-    won = quotients.withColumn("order", order).where(F.col("order") <= total)
-    return won.groupBy("place", F.floor((F.col("order") - 1) / blocks).alias("shard")).agg(F.count(F.lit(1)).alias("quota"))
+    order = F.row_number().over(upto.orderBy(F.desc("quotient"), "place", "seat"))
+    won = quotients.withColumn("won", (order <= F.col("open")).cast("long")).groupBy("place", "end").agg((F.first("sure") + F.sum("won")).alias("seats"))
+    quota = F.col("seats") - F.lag("seats", 1, 0).over(Window.partitionBy("place").orderBy("end"))
+    return won.select("place", (F.col("end") - 1).alias("shard"), quota.alias("quota")).where("quota > 0")
 
 
 def mix(
@@ -112,11 +121,12 @@ def mix(
     sizes = buckets.groupBy("__key", "source").agg(F.sum("bucket_size").alias("source_size"))
     targets = source_targets(sizes.select("source", "source_size"), weights, repeats)
     quotas = shard_quotas(targets).groupBy("place").agg(F.sum("quota").alias("blocks"))
-    block = F.sum("source_size").over(Window.partitionBy()) / (SHARDS * BLOCKS_PER_SHARD)
+    everything = Window.partitionBy()
+    block = F.sum("source_size").over(everything) / F.sum("blocks").over(everything)
     budget = F.least(F.round(F.coalesce("blocks", F.lit(0)) * F.col("block")).cast("long"), repeats * F.col("source_size"))
     drawn = (
-        targets.withColumn("block", block)
-        .join(quotas, "place", "left")
+        targets.join(quotas, "place", "left")
+        .withColumn("block", block)
         .withColumn("budget", budget)
         .select(
             F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("__key"),

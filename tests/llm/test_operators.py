@@ -209,6 +209,13 @@ def test_highest_quotients_win_blocks(spark):
     assert total == won and sum(r["quota"] for r in quotas if r["shard"] == 0) == 4
 
 
+def test_small_sources_keep_their_part_of_a_large_mix(spark):
+    rows = [(i, "large", 100_000_000) for i in range(50)] + [(100 + i, f"small{i}", 40 + i) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for r in mixing.mix(docs, F.col("size")).where("source != 'large'").collect():
+        assert r["target"] > 0 and abs(r["taken"] - r["target"]) <= 2
+
+
 def test_fingerprints_estimate_set_sizes(docs, odd, nothing):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     texts = _texts()
