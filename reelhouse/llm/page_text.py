@@ -2,7 +2,8 @@
 
 Elements that are never part of an article (scripts, menus, forms, side
 columns, notices, adverts, reader comments and page headers and footers, told
-by their tag, role or class) are left out first. Every paragraph then passes
+by their tag, role or class) are left out first, unless they turn out to be
+wrappers: they hold the page's only article or most of its text. Every paragraph then passes
 points for its length and commas to the elements around it, discounted by the
 share of its text inside links, fewer points with each level. The container
 with the most points wins; siblings with a good part of its points belong to
@@ -54,6 +55,8 @@ LEFT_OUT_NAMES = frozenset(
     "toolbar widget".split()
 )
 COMMENTS = frozenset("comment comments disqus replies respond".split())
+# A page that keeps less than this part of its text is read again with all elements but those of ``LEFT_OUT``.
+LITTLE = 0.1
 
 
 def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
@@ -78,7 +81,11 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
 class _Page:
     """The elements of a page and the text blocks directly inside them."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()):
+        """``wrappers`` are elements, by their number, that stay whatever their tag and names."""
+        self._wrappers = wrappers
+        self.left_out: dict[int, bool] = {}  # elements left out, and whether they are reader comments
+        self.sizes = [0]  # characters outside links directly in each element, left out or not
         self.tags, self.parents, self.blocks = ["#page"], [-1], []  # blocks: (element, text, characters in links)
         self._open, self._hidden, self._links, self._articles = [0], 0, 0, 0
         self._left: list[bool] = [False]
@@ -94,6 +101,8 @@ class _Page:
         self._flush()
 
     def _text(self, raw: str) -> None:
+        if not self._links:
+            self.sizes[self._open[-1]] += len(raw.strip())
         if raw and not self._hidden:
             text = unescape(raw)
             self._pieces.append(text)
@@ -135,7 +144,11 @@ class _Page:
             self._close(*CLOSES[tag])
         if tag in VOID:
             return
-        left = _left_out(tag, attributes, self._articles > 0)
+        number = len(self.tags)
+        left = number not in self._wrappers and _left_out(tag, attributes, self._articles > 0)
+        if left:
+            self.left_out[number] = bool(COMMENTS & {part.lower() for part in _NAME_PARTS.findall(attributes)})
+        self.sizes.append(0)
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         self._open.append(len(self.tags) - 1)
@@ -152,9 +165,33 @@ class _Page:
             self._close({tag}, BLOCKS)
 
 
+    def wrappers(self) -> frozenset[int]:
+        """Elements that were left out but hold the only article, or most of the text, of the page."""
+        if not self.left_out:
+            return frozenset()
+        sizes, articles = self.sizes.copy(), [t in ("article", "main") for t in self.tags]
+        hidden = [False] * len(sizes)
+        for i in range(1, len(sizes)):  # parents come before their children
+            hidden[i] = i in self.left_out or hidden[self.parents[i]]
+        seen = sum(n for n, h in zip(sizes, hidden) if not h)
+        only = not any(a and not h for a, h in zip(articles, hidden))
+        articles = [a and i not in self.left_out for i, a in enumerate(articles)]
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+            articles[self.parents[i]] |= articles[i]
+        little = seen < LITTLE * sizes[0]
+        return frozenset(
+            i
+            for i, comments in self.left_out.items()
+            if only and articles[i] or 2 * sizes[i] > sizes[0] and (little or not comments) or little and self.tags[i] not in LEFT_OUT
+        )
+
+
 def main_text(html: str | None, sibling_share: float = 0.2) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     page = _Page(html or "")
+    if wrappers := page.wrappers():
+        page = _Page(html, wrappers)
     tags, parents, blocks = page.tags, page.parents, page.blocks
     if not blocks:
         return ""

@@ -312,3 +312,18 @@ def test_main_text_of_pages(spark):
     expected = "A & B\n\nFirst, long enough text, with one link.\n\nSecond one, also with some words, and more.\n\npoint"
     rows = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p"), (5, "plain, text")], "page_id long, html string")
     assert [r["text"] for r in page_text.extract(rows).orderBy("page_id").collect()] == [expected, "", "", "", "plain, text"]
+
+
+@pytest.mark.parametrize(
+    "wrapper", ["form", "form action='/x'", "div class='content has-sidebar'", "div id='page' class='no-comments'", "div class='widget'"]
+)
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_keep_their_article(wrapper, inner):
+    body = "<p>First paragraph, with enough words, to count.</p><p>Second one, also long enough, to count.</p>"
+    page = f"<body><nav>Home</nav><{wrapper}><input name=q><button>Go</button><{inner}>{body}</{inner}><aside>Side</aside></{wrapper.split()[0]}><footer>us</footer></body>"
+    assert page_text.main_text(page) == "First paragraph, with enough words, to count.\n\nSecond one, also long enough, to count."
+
+
+def test_long_comments_stay_out():
+    page = "<div class='post'><p>The article, in short, is this text.</p></div><div id='comments'>" + "<p>A reader, says things.</p>" * 6 + "</div>"
+    assert page_text.main_text(page) == "The article, in short, is this text."
