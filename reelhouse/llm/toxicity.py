@@ -258,12 +258,14 @@ def fit(docs: DataFrame, marks: DataFrame) -> ToxicityModel:
             if held > HELD:
                 least = contexts_of + 1
                 break
-    table = sequences.where(size >= least).toPandas().sort_values("key")
+    table = sequences.where(size >= least).toArrow()  # columns, since a row object for each count would fill the driver
+    keys, *contexts_by_class = [table[c].to_numpy() for c in ("key", "toxic", "ordinary")]
+    by_key = np.argsort(keys)
     model = ToxicityModel(
         toxic_share=totals["toxic"] / (totals["toxic"] + totals["ordinary"]),
         discounts=np.array([[0.0, *discounts(*[totals[f"{c}{i}"] for i in (1, 2, 3, 4)])] for c in ("toxic", "ordinary")]),
-        keys=table["key"].to_numpy(),
-        counts=table[["toxic", "ordinary"]].to_numpy(dtype=np.int32),
+        keys=keys[by_key],
+        counts=np.stack(contexts_by_class, axis=1).astype(np.int32)[by_key],
         rest=sequences.where(size < least) if least else None,
     )
 
