@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import (
     fingerprints,
-    manifest,
     mixing,
     near_duplicates,
     packing,
@@ -121,11 +120,3 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
-
-
-def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A Merkle proof for every document, checked against copies of which every other one lost its line breaks."""
-    docs = read_table(spark, folder, "documents")
-    text = F.when(_fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    proved = manifest.manifest(docs, text)
-    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest("steps").alias("proof_sha256"), "folded_root", "verified")
