@@ -8,9 +8,12 @@ that is rarest in the documents, and none if a shingle of it never occurs.
 The documents are read once for the shingles that any item has, which are few,
 and these give both the counts and the places. The chosen shingles are joined to
 those places, and a match says how the item would lie in the document. Places
-where no whole window fits are left out. The others are compared word by word over
-the item's length, in one more pass over the documents. Copies of an item are
-compared once. Everything is built from Spark's own functions.
+where no whole window fits are left out. For the others, every shingle of the item
+has to stand at its own place in the document, and a window is found where enough
+of them follow each other. So no text is read twice for this or ever shuffled.
+Shingles are told apart by 64-bit hashes; a window of more words than a shingle
+rests on several of them. Copies of an item are compared once. Everything is built
+from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import string
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.sources.work import materialize
@@ -30,10 +33,13 @@ SHINGLE_WORDS = 5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _lowered(text: str | Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: str | Column) -> Column:
     """The words of a text, A to Z as small letters; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(_lowered(text), F.lit(WORD), F.lit(0))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -47,32 +53,27 @@ def _shingles(words: str | Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.lit(size), *[F.get(words, i + j) for j in range(size)]))
 
 
-def _rarest(items: DataFrame, counts: DataFrame, window: int, size: int) -> DataFrame:
-    """``shingle``, ``item``, ``item_words`` and ``item_at`` of the rarest shingle of each window that can occur."""
-    placed = items.select("item", F.size("words").alias("item_words"), F.posexplode("shingles").alias("item_at", "shingle"))
-    counted = placed.join(counts, "shingle", "left").groupBy("item", "item_words").agg(
-        F.sort_array(F.collect_list(F.struct("item_at", F.coalesce("count", F.lit(0)).alias("count"), "shingle"))).alias("all")
-    )
-    by_rarity = F.transform("all", lambda s: F.struct(s["count"].alias("count"), s["shingle"].alias("shingle"), s["item_at"].alias("item_at")))
-    # Shingles that a window holds, and the windows of the item.
-    held = F.least("item_words", F.lit(window)) - F.least("item_words", F.lit(size)) + 1
+def _rarest(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+    """Of each window that can occur, the rarest shingle: ``shingle``, ``item``, ``n_item``, ``size`` and ``item_at``, its place in the item."""
+    key = ["item", "n_item", "size"]
+    placed = items.select(*key, F.posexplode("shingles").alias("item_at", "shingle")).join(counts, "shingle", "left")
+    by_place = F.sort_array(F.collect_list(F.struct("item_at", F.coalesce("count", F.lit(0)).alias("count"), "shingle")))
+    by_rarity = F.transform(by_place, lambda s: F.struct(s["count"].alias("count"), s["shingle"].alias("shingle"), s["item_at"].alias("item_at")))
+    held = _held(window)
     starts = F.sequence(F.lit(1), F.size("ranked") - held + 1)
     chosen = F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice("ranked", s, held))))
     return (
-        counted.select("item", "item_words", by_rarity.alias("ranked"))
-        .select("item", "item_words", F.explode(chosen).alias("rarest"))
+        placed.groupBy(*key)
+        .agg(by_rarity.alias("ranked"))
+        .select(*key, F.explode(chosen).alias("rarest"))
         .where("rarest.count > 0")
-        .select("rarest.shingle", "item", "item_words", "rarest.item_at")
+        .select("rarest.shingle", *key, "rarest.item_at")
     )
 
 
-def _occurrences(words: Column, item: Column, shift: Column, window: int) -> Column:
-    """The places of a document's words that lie in a whole window of an item laid ``shift`` words into it."""
-    n = F.size(item)
-    length = F.least(n, F.lit(window))
-    same = F.transform(item, lambda word, i: F.coalesce(F.get(words, i + shift) == word, F.lit(False)))
-    starts = _once(same, lambda s: F.filter(F.sequence(F.lit(0), n - length), lambda i: F.forall(F.slice(s, i + 1, length), lambda e: e)))
-    return F.flatten(F.transform(starts, lambda i: F.sequence(i + shift, i + shift + length - 1)))
+def _held(window: int) -> Column:
+    """Shingles in one window of an item."""
+    return F.least("n_item", F.lit(window)) - F.col("size") + 1
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -88,60 +89,52 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     without an id makes hits but is not listed. Without documents the result is empty;
     without items nothing is hit. Other columns are not read.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    items = (
+    doc = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("doc")
+    copies = (
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), words_of("text").alias("words"))
         .where(F.size("words") > 0)
         .groupBy("words")
         .agg(F.collect_set("item_id").alias("ids"))
+        .withColumn("n_item", F.size("words"))
+        # Items of fewer words than a shingle are looked up whole.
+        .withColumn("size", F.least("n_item", F.lit(size)))
     )
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    # Items of fewer words than a shingle are looked up whole.
-    sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(size)).alias("size")).distinct().collect()] or [size]
-
-    def of_size(k: int) -> DataFrame:
-        return items.where(F.least(F.size("words"), F.lit(size)) == k).withColumn("shingles", _shingles("words", k))
-
-    wanted = materialize(reduce(DataFrame.unionByName, [of_size(k).select(F.explode("shingles").alias("shingle")) for k in sizes]).distinct())
+    copies = materialize(copies.withColumn("item", F.monotonically_increasing_id()))
+    sizes = [r[0] for r in copies.select("size").distinct().collect()] or [size]
+    items = materialize(reduce(DataFrame.unionByName, [copies.where(F.col("size") == k).withColumn("shingles", _shingles("words", k)) for k in sizes]))
 
     def places(k: int) -> DataFrame:
         read = _once(words_of("text"), lambda w: F.struct(F.size(w).alias("n_words"), _shingles(w, k).alias("shingles")))
         # The outer form, since for the other Spark adds a filter that computes all shingles once more.
-        return rows.select("doc_id", "content", read.alias("read")).select("doc_id", "content", "read.n_words", F.posexplode_outer("read.shingles").alias("at", "shingle"))
+        return docs.select(doc, read.alias("read")).select("doc", "read.n_words", F.posexplode_outer("read.shingles").alias("at", "shingle"))
 
+    wanted = materialize(items.select(F.explode("shingles").alias("shingle")).distinct())
     found = materialize(reduce(DataFrame.unionByName, map(places, sizes)).join(wanted, "shingle"))
-    counts = found.groupBy("shingle").count()
-    rarest = materialize(reduce(DataFrame.unionByName, [_rarest(of_size(k), counts, window, size) for k in sizes]))
-
-    length, shift = F.least("item_words", F.lit(window)), F.col("at") - F.col("item_at")
-    first = F.greatest(F.lit(0), F.col("item_at") + F.least("item_words", F.lit(size)) - length, -shift)
-    last = F.least("item_at", F.col("item_words") - length, F.col("n_words") - length - shift)
-    laid = (
-        found.join(rarest, "shingle")
-        .where(first <= last)
-        .groupBy("doc_id", "content", "item")
-        .agg(F.collect_set(shift).alias("shifts"))
-        .join(items, "item")
-        .groupBy("doc_id", "content")
-        .agg(F.collect_list(F.struct("words", "ids", "shifts")).alias("laid"))
+    rarest = materialize(_rarest(items, found.groupBy("shingle").count(), window))
+
+    length, shift = F.least("n_item", F.lit(window)), F.col("at") - F.col("item_at")
+    first = F.greatest(F.lit(0), F.col("item_at") + F.col("size") - length, -shift)
+    last = F.least("item_at", F.col("n_item") - length, F.col("n_words") - length - shift)
+    laid = found.join(rarest, "shingle").where(first <= last).select("doc", "item", shift.alias("shift")).distinct()
+    expected = laid.join(items, "item").select("doc", "item", "shift", "n_item", "size", F.posexplode("shingles").alias("item_at", "shingle"))
+    standing = expected.withColumn("at", F.col("item_at") + F.col("shift")).join(found, ["doc", "at", "shingle"], "left_semi")
+    # Shingles that follow each other keep the same distance to their number.
+    numbered = F.row_number().over(Window.partitionBy("doc", "item", "shift").orderBy("at"))
+    runs = (
+        standing.withColumn("run", F.col("at") - numbered)
+        .groupBy("doc", "item", "shift", "run", "n_item", "size")
+        .agg(F.min("at").alias("start"), F.count(F.lit(1)).cast("int").alias("shingles"))
+        .where(F.col("shingles") >= _held(window))
+        .select("doc", "item", F.sequence("start", F.col("start") + F.col("shingles") + F.col("size") - 2).alias("hits"))
     )
-    laid = materialize(laid.withColumnsRenamed({"doc_id": "__id", "content": "__content"}))
-
-    def compared(words: Column) -> Column:
-        def with_item(item: Column) -> Column:
-            hits = F.flatten(F.transform(item["shifts"], lambda s: _occurrences(words, item["words"], s, window)))
-            return F.struct(hits.alias("hits"), item["ids"].alias("ids"))
-
-        hit = F.filter(F.transform("laid", with_item), lambda c: F.size(c["hits"]) > 0)
-        return F.struct(F.size(words).alias("n_words"), F.coalesce(hit, F.expr("cast(array() as array<struct<hits: array<int>, ids: array<string>>>)")).alias("hit"))
-
+    hit = (
+        runs.join(copies.select("item", "ids"), "item")
+        .groupBy("doc")
+        .agg(F.array_distinct(F.flatten(F.collect_set("hits"))).alias("hits"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("items"))
+    )
+    none = F.array()
     return (
-        rows.join(laid, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("content") == F.col("__content")), "left")
-        .select("doc_id", _once(words_of("text"), compared).alias("found"))
-        .select(
-            "doc_id",
-            "found.n_words",
-            F.array_distinct(F.flatten("found.hit.hits")).alias("hits"),
-            F.sort_array(F.array_distinct(F.flatten("found.hit.ids"))).alias("items"),
-        )
+        docs.select(doc, F.regexp_count(_lowered("text"), F.lit(WORD)).alias("n_words"))
+        .join(materialize(hit), "doc", "left")
+        .select("doc.doc_id", "n_words", F.coalesce("hits", none.cast("array<int>")).alias("hits"), F.coalesce("items", none.cast("array<string>")).alias("items"))
     )
