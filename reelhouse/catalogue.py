@@ -942,6 +942,13 @@ def refresh_from_landings(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.counts_frame(spark, rows)
 
 
+def mart_from_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat mart of all landed records that can be read, with revenue of any size; the others are set aside."""
+    landings = _landings(spark, folder)
+    wh = _refresh_warehouse(spark, folder, "mart_from_landings")
+    return refresh.mart_from_landings(wh, landings, loaded_at=latest_arrival(landings))
+
+
 # -- approximate -----------------------------------------------------------------
 
 

@@ -44,9 +44,9 @@ def split_list(col: Column | str, sep: str = ", ") -> Column:
     return F.split(_col(col), literal_pattern(sep), -1)
 
 
-def strict_int(text: Column, what: str) -> Column:
-    """Read text as a 32-bit integer, failing the job on anything else."""
-    parsed = text.try_cast("int")
+def strict_int(text: Column, what: str, type_: str = "int") -> Column:
+    """Read text as an integer of the given type, failing the job on anything else."""
+    parsed = text.try_cast(type_)
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), F.coalesce(text, F.lit(""))))).otherwise(parsed)
 
 
@@ -55,9 +55,9 @@ def leading_int_text(col: Column | str) -> Column:
     return F.substring_index(_col(col), " ", 1)
 
 
-def parse_leading_int(col: Column | str, what: str = "runtime") -> Column:
+def parse_leading_int(col: Column | str, what: str = "runtime", type_: str = "int") -> Column:
     """Strict: ``"142 min"`` gives 142; junk such as ``""`` or ``"2h 10m"`` fails."""
-    return strict_int(leading_int_text(col), what)
+    return strict_int(leading_int_text(col), what, type_)
 
 
 def grouped_int_text(col: Column | str) -> Column:
@@ -65,14 +65,14 @@ def grouped_int_text(col: Column | str) -> Column:
     return F.replace(_col(col), F.lit(","), F.lit(""))
 
 
-def parse_grouped_int(col: Column | str, what: str = "revenue") -> Column:
-    """Strict: ``"28,341,469"`` gives 28341469; junk or a value beyond 32 bits fails."""
-    return strict_int(grouped_int_text(col), what)
+def parse_grouped_int(col: Column | str, what: str = "revenue", type_: str = "int") -> Column:
+    """Strict: ``"28,341,469"`` gives 28341469; junk or a value beyond the type fails."""
+    return strict_int(grouped_int_text(col), what, type_)
 
 
-def to_int(col: Column | str, what: str = "rank") -> Column:
+def to_int(col: Column | str, what: str = "rank", type_: str = "int") -> Column:
     """Strict integer read of a whole field, such as the feed's rank."""
-    return strict_int(_col(col), what)
+    return strict_int(_col(col), what, type_)
 
 
 def exact_number(col: Column | str) -> Column:

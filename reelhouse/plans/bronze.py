@@ -9,7 +9,7 @@ from reelhouse.functions import parsing as P
 from reelhouse.operators.joins import sized_join
 from reelhouse.operators.keys import single_task_limit
 from reelhouse.operators.ordered import exclusive_running_sum
-from reelhouse.schemas import RECORD_FIELDS
+from reelhouse.schemas import FACT_TYPES, RECORD_FIELDS
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -73,26 +73,52 @@ def number_records(flat: DataFrame, splits: int = COPY_SPLITS, block: int = POSI
     return numbered.drop("__split", "__blk", "__start")
 
 
-def parse_fields(flat: DataFrame, keep: tuple[str, ...] = ("load_id", "pos")) -> DataFrame:
-    """Typed, renamed record fields: strict rank, runtime and revenue; lenient
-    year, score, votes and rating. Star and genre fields are left out."""
+def parse_fields(
+    flat: DataFrame, keep: tuple[str, ...] = ("load_id", "pos"), types: tuple[tuple[str, str], ...] = FACT_TYPES
+) -> DataFrame:
+    """Typed, renamed record fields: strict rank, runtime and revenue, which must
+    fit the fact's ``types``; lenient year, score, votes and rating. Star and genre
+    fields are left out."""
+    of = dict(types)
     return flat.select(
         *keep,
-        P.to_int("rank", "rank").alias("rank"),
+        P.to_int("rank", "rank", of["rank"]).alias("rank"),
         F.col("Series_Title").alias("title"),
         P.coerce_int("Released_Year").alias("released_year"),
         F.col("Poster_Link").alias("poster_link"),
         F.col("Certificate").alias("certificate"),
-        P.parse_leading_int("Runtime", "runtime").alias("runtime_minutes"),
+        P.parse_leading_int("Runtime", "runtime", of["runtime_minutes"]).alias("runtime_minutes"),
         P.coerce_decimal("Viewer_Rating", 2, 1, "rating").alias("viewer_rating"),
         F.col("Overview").alias("overview"),
         P.coerce_int("Meta_score").alias("meta_score"),
         F.col("Director").alias("director"),
         P.coerce_int("No_of_Votes").alias("no_of_votes"),
-        P.parse_grouped_int("Gross", "revenue").alias("gross_revenue_usd"),
+        P.parse_grouped_int("Gross", "revenue", of["gross_revenue_usd"]).alias("gross_revenue_usd"),
     )
 
 
+def set_aside_unreadable(flat: DataFrame, types: tuple[tuple[str, str], ...] = FACT_TYPES) -> tuple[DataFrame, DataFrame]:
+    """The records whose fields all fit a fact of ``types``, and the fields that keep the others out.
+
+    A rank, runtime or revenue is unreadable when it is not null and the strict
+    parser of that field would fail on it; a rating when it is too large for its
+    column. The second table has ``load_id``, ``pos``, ``column_name`` and ``value``, one
+    row per unreadable field.
+    """
+    of = dict(types)
+    rating = F.round(P.exact_number("Viewer_Rating"), 1)
+    unreadable = {
+        "rank": F.col("rank").try_cast(of["rank"]).isNull(),
+        "Runtime": P.leading_int_text("Runtime").try_cast(of["runtime_minutes"]).isNull(),
+        "Viewer_Rating": rating.isNotNull() & rating.try_cast(of["viewer_rating"]).isNull(),
+        "Gross": P.grouped_int_text("Gross").try_cast(of["gross_revenue_usd"]).isNull(),
+    }
+    cells = [F.when(F.col(c).isNotNull() & bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, bad in unreadable.items()]
+    judged = flat.withColumn("__unreadable", F.array_compact(F.array(*cells)))
+    kept = judged.where(F.size("__unreadable") == 0).drop("__unreadable")
+    return kept, judged.select("load_id", "pos", F.inline("__unreadable"))
+
+
 def wide_parsed_values(flat: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Parsed numbers in wide types (64-bit integers, exact decimals) that never fail.
 

@@ -58,18 +58,21 @@ def conform(df: DataFrame, types: tuple[tuple[str, str], ...]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in types])
 
 
-def fact_table(numbered: DataFrame, certificates: DataFrame, directors: DataFrame) -> DataFrame:
+def fact_table(
+    numbered: DataFrame, certificates: DataFrame, directors: DataFrame, types: tuple[tuple[str, str], ...] = FACT_TYPES
+) -> DataFrame:
     """One typed row per numbered record, with certificate and director ids looked up.
 
     ``numbered`` holds ``id`` and the 17 raw fields. Lookups never drop a
-    row: a null or unmatched name gives a null id.
+    row: a null or unmatched name gives a null id. ``types`` are the fact's columns
+    and their types; a record that does not fit them fails the job.
     """
-    parsed = parse_fields(numbered, keep=("id",))
+    parsed = parse_fields(numbered, keep=("id",), types=types)
     cert = certificates.select(F.col("certificate").alias("__cert"), F.col("id").alias("certificate_id"))
     dirs = directors.select(F.col("director").alias("__dir"), F.col("id").alias("director_id"))
     with_cert = sized_join(parsed, cert, ["certificate"], ["__cert"], "left", salt_by=["id"]).drop("__cert")
     with_dir = sized_join(with_cert, dirs, ["director"], ["__dir"], "left", salt_by=["id"]).drop("__dir")
-    return conform(with_dir, FACT_TYPES)
+    return conform(with_dir, types)
 
 
 def _required(id_col: str, what: str):

@@ -67,6 +67,11 @@ FACT_TYPES: tuple[tuple[str, str], ...] = (
     ("gross_revenue_usd", "int"),
 )
 
+# The same fact with revenue of any size.
+WIDE_FACT_TYPES: tuple[tuple[str, str], ...] = tuple(
+    (c, "bigint" if c == "gross_revenue_usd" else t) for c, t in FACT_TYPES
+)
+
 # Gold flat mart columns, in published order (ids keep the fact's id type).
 MART_COLUMNS: tuple[str, ...] = (
     "id",
