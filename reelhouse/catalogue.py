@@ -27,7 +27,7 @@ from reelhouse.functions.parsing import (
 )
 from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, range_violations, unique_violations
-from reelhouse.operators.joins import sized_join
+from reelhouse.operators.joins import lookup_join
 from reelhouse.operators.keys import unique_id_lookup
 from reelhouse.sources.work import materialize, work_scope
 from reelhouse.operators.ordered import running_max_before
@@ -579,7 +579,7 @@ def director_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The id of the one director name equal to each record's director, else null."""
     flat = _flat(spark, folder).select("load_id", "pos", "Director")
     names = read_table(spark, folder, "director_names")
-    out = unique_id_lookup(flat, names, "Director", "director", "id", "director_id", salt_by=["load_id", "pos"])
+    out = unique_id_lookup(flat, names, "Director", "director", "id", "director_id")
     return out.select("load_id", "pos", F.col("director_id").cast("bigint"))
 
 
@@ -587,35 +587,33 @@ def certificate_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The id of the one certificate equal to each record's certificate, else null."""
     flat = _flat(spark, folder).select("load_id", "pos", "Certificate")
     names = read_table(spark, folder, "certificate_names")
-    out = unique_id_lookup(flat, names, "Certificate", "certificate", "id", "certificate_id", salt_by=["load_id", "pos"])
+    out = unique_id_lookup(flat, names, "Certificate", "certificate", "id", "certificate_id")
     return out.select("load_id", "pos", F.col("certificate_id").cast("bigint"))
 
 
 def genre_lookup_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Genre items with no exactly equal entry in the genre table."""
     items = silver.genre_items(_flat(spark, folder))
-    names = read_table(spark, folder, "genre_names").select(F.col("genre").alias("__g")).where(F.col("__g").isNotNull()).distinct()
-    return sized_join(items, names, ["genre"], ["__g"], "left_anti", salt_by=["load_id", "pos", "item_index"])
+    names = read_table(spark, folder, "genre_names").select(F.col("genre").alias("__g"))
+    return lookup_join(items, names, ["genre"], ["__g"], "left_anti")
 
 
 def star_lookup_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Star slots whose name has no exactly equal entry in the star table."""
     slots = silver.star_slots(_flat(spark, folder)).select("load_id", "pos", F.col("slot").cast("int"), "star")
-    names = read_table(spark, folder, "star_names").select(F.col("star").alias("__s")).where(F.col("__s").isNotNull()).distinct()
-    return sized_join(slots, names, ["star"], ["__s"], "left_anti", salt_by=["load_id", "pos", "slot"])
+    names = read_table(spark, folder, "star_names").select(F.col("star").alias("__s"))
+    return lookup_join(slots, names, ["star"], ["__s"], "left_anti")
 
 
 def bridge_parent_check(spark: SparkSession, folder: str) -> DataFrame:
     """Bridge pairs whose title is missing from the fact table, with their row counts."""
     m = _model(spark, folder)
-    pairs = (
+    rows = (
         m["title_genres"].select(F.lit("title_genres").alias("bridge"), "media_id", F.col("genre_id").alias("member_id"))
         .unionByName(m["title_stars"].select(F.lit("title_stars").alias("bridge"), "media_id", F.col("star_id").alias("member_id")))
-        .groupBy("bridge", "media_id", "member_id")
-        .agg(F.count(F.lit(1)).alias("bridge_rows"))
     )
-    facts = m["title_facts"].select(F.col("id").alias("__id"))
-    return pairs.join(facts, pairs["media_id"] == facts["__id"], "left_anti")
+    orphans = lookup_join(rows, m["title_facts"].select(F.col("id").alias("__id")), ["media_id"], ["__id"], "left_anti")
+    return orphans.groupBy("bridge", "media_id", "member_id").agg(F.count(F.lit(1)).alias("bridge_rows"))
 
 
 # -- checks of the published silver model ----------------------------------------

@@ -1,10 +1,12 @@
-"""Equi-joins of a large table against a lookup table of unknown size.
-
-A lookup table is broadcast only after its row count has been measured and
-found under a bound. Above the bound the join shuffles both sides, and the
-lookup side is replicated over a few salt values so that a key held by a
-large share of the big side (one director on a third of all records, say)
-is spread over several tasks instead of one.
+"""Equi-joins of a large table against a lookup table.
+
+Spark broadcasts the lookup table if its stored size, or the size of its shuffled
+rows, is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are
+shuffled, and adaptive execution splits what it measured as a hot key's rows
+over several tasks, each of which reads the lookup rows of that key. It can only
+do so for a side that is shuffled for this very join. A lookup table that was just
+grouped or made distinct on the join's key is not, so ``lookup_join`` takes tables
+that are stored, or that were computed once by ``materialize``.
 """
 
 from __future__ import annotations
@@ -12,58 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelhouse.session import BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS, DEFAULT_SALTS, SALTS_KEY, int_setting
-
-_SALT = "__salt"
-
 
-def measured_rows(df: DataFrame, limit: int) -> int:
-    """Row count of ``df``, reading at most ``limit + 1`` rows."""
-    return df.limit(limit + 1).count()
 
-
-def sized_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_keys: Sequence[str],
-    small_keys: Sequence[str],
-    how: str = "left",
-    broadcast_rows: int | None = None,
-    salts: int | None = None,
-    salt_by: Sequence[str] = (),
-    null_safe: bool = False,
+def lookup_join(
+    big: DataFrame, lookup: DataFrame, big_keys: Sequence[str], lookup_keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``big_keys == small_keys``.
+    """Join ``big`` to ``lookup`` on ``big_keys == lookup_keys``, whose names must differ.
 
-    ``small`` is broadcast if it has at most ``broadcast_rows`` rows (by
-    default the session's ``spark.reelhouse.broadcastRows``). Above
-    that, both sides are shuffled; with ``salt_by`` columns (which should
-    nearly identify a row of ``big``), ``big`` rows of one key are spread
-    over ``salts`` tasks and ``small`` is replicated to match. The join type
-    must keep ``big`` on the left (inner, left, left_semi or left_anti).
-    With ``null_safe``, null keys match each other.
+    ``how`` keeps ``big`` on the left (inner, left, left_semi or left_anti), the
+    side whose hot keys can be split. With ``null_safe``, null keys match each other.
     """
-
-    def eq(left, right):
-        return left.eqNullSafe(right) if null_safe else left == right
-
-    spark = big.sparkSession
-    if broadcast_rows is None:
-        broadcast_rows = int_setting(spark, BROADCAST_ROWS_KEY, DEFAULT_BROADCAST_ROWS)
-    if salts is None:
-        salts = int_setting(spark, SALTS_KEY, DEFAULT_SALTS)
-    cond = [eq(big[b], small[s]) for b, s in zip(big_keys, small_keys)]
-    if measured_rows(small, broadcast_rows) <= broadcast_rows:
-        return big.join(F.broadcast(small), cond, how)
-    if not salt_by or salts <= 1:
-        return big.join(small, cond, how)
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)))
-    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-    cond = [eq(salted_big[b], salted_small[s]) for b, s in zip(big_keys, small_keys)]
-    cond.append(salted_big[_SALT] == salted_small[_SALT])
-    out = salted_big.join(salted_small, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return out.drop(_SALT)
-    return out.drop(salted_big[_SALT]).drop(salted_small[_SALT])
+    pairs = [(big[b], lookup[s]) for b, s in zip(big_keys, lookup_keys)]
+    return big.join(lookup, [b.eqNullSafe(s) if null_safe else b == s for b, s in pairs], how)

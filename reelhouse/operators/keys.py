@@ -12,8 +12,6 @@ and range bounds come from sampling, which can differ between two
 evaluations of an input whose row order is not fixed. They are therefore
 written once to the shared folder and read back (``materialize``), so both
 uses, and any recomputation after a lost executor, see the same partitions.
-An input measured under a bound skips all this and is numbered by one
-window.
 """
 
 from __future__ import annotations
@@ -23,13 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import sized_join
-from reelhouse.session import (
-    DEFAULT_SINGLE_TASK_ROWS,
-    SINGLE_TASK_ROWS_KEY,
-    int_setting,
-    shuffle_partitions,
-)
+from reelhouse.operators.joins import lookup_join
+from reelhouse.operators.ordered import running_sum_before
+from reelhouse.session import shuffle_partitions
 from reelhouse.sources.work import materialize
 
 _PART = "__part"
@@ -38,36 +32,14 @@ _OFFSET = "__offset"
 _LOCAL_MASK = (1 << 33) - 1
 
 
-def single_task_limit(spark, given: int | None) -> int:
-    """Largest measured row count handled by one window (see the session settings)."""
-    return given if given is not None else int_setting(spark, SINGLE_TASK_ROWS_KEY, DEFAULT_SINGLE_TASK_ROWS)
-
-
-def assign_dense_ids(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    id_col: str = "id",
-    start: int = 1,
-    partitions: int | None = None,
-    single_task_rows: int | None = None,
-) -> DataFrame:
+def assign_dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id", start: int = 1) -> DataFrame:
     """Add ``id_col``: ``start`` for the first row in ``order``, then +1 per row.
 
-    Rows that tie on ``order`` take consecutive ids in an unspecified order,
-    so pass a total order where ties would matter. The result is a bigint.
-
-    The input is counted first. Up to ``single_task_rows`` rows are numbered
-    by one window; above that, the input is materialised once and numbered by
-    range partitions and per-partition offsets, so no task holds more than
-    its range.
+    Rows that tie on ``order`` take consecutive ids in an unspecified order and
+    share a task, so pass a total order where either would matter. The result is
+    a bigint.
     """
-    spark = df.sparkSession
-    keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    if df.count() <= single_task_limit(spark, single_task_rows):
-        w = Window.orderBy(*keys)
-        return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
-    n = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
     # monotonically_increasing_id keeps the partition index in its upper bits
     # and the row's place within the partition in its lower 33 bits.
     tagged = materialize(
@@ -88,34 +60,17 @@ def assign_dense_ids(
     )
 
 
-def assign_ranks(
-    df: DataFrame,
-    order: Sequence[Column],
-    rank_col: str = "place",
-    partitions: int | None = None,
-    single_task_rows: int | None = None,
-) -> DataFrame:
-    """Add ``rank_col``: 1 plus the number of rows strictly before the row in ``order``.
+def assign_ranks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "place") -> DataFrame:
+    """Add ``rank_col``: 1 plus the number of rows strictly before the row in ``order``, a sort of ``keys``.
 
-    Rows equal in every order key share a rank, as SQL ``rank()``. A measured
-    small input is ranked by one window. Otherwise range partitioning sends
-    equal keys to one partition, so each partition is ranked on its own and
-    shifted by the row counts of earlier partitions.
+    Rows equal in every key share a rank, as SQL ``rank()``. Only the distinct keys
+    are put in order, each with its number of rows; their ranks are then looked up.
+    So rows that tie are never gathered, however many they are.
     """
-    spark = df.sparkSession
-    if df.count() <= single_task_limit(spark, single_task_rows):
-        return df.withColumn(rank_col, F.rank().over(Window.orderBy(*order)).cast("bigint"))
-    n = partitions or shuffle_partitions(spark)
-    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(_PART)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .select(_PART, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias(_OFFSET))
-    )
-    local = ranged.withColumn("__local_rank", F.rank().over(Window.partitionBy(_PART).orderBy(*order)))
-    out = local.join(F.broadcast(offsets), _PART)
-    return out.withColumn(rank_col, (F.col(_OFFSET) + F.col("__local_rank")).cast("bigint")).drop(_PART, _OFFSET, "__local_rank")
+    rows = materialize(df)
+    counted = running_sum_before(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")), order, "__rows", "__before")
+    ranks = materialize(counted.select(*[F.col(k).alias(f"__{k}") for k in keys], (F.col("__before") + 1).alias(rank_col)))
+    return lookup_join(rows, ranks, keys, [f"__{k}" for k in keys], null_safe=True).drop(*[f"__{k}" for k in keys])
 
 
 def first_seen(df: DataFrame, value: str, order: Sequence[str], as_: str | None = None) -> DataFrame:
@@ -150,18 +105,16 @@ def unique_id_lookup(
     dim_value: str,
     dim_id: str = "id",
     out: str = "lookup_id",
-    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out``: the id of the single ``dim`` row whose value equals ``value_col``.
 
     Null when the value is null, unmatched, or held by more than one row of
     ``dim``. Never drops or repeats a row of ``df``. Values compare exactly.
     """
-    unique = (
+    unique = materialize(
         dim.where(F.col(dim_value).isNotNull())
         .groupBy(F.col(dim_value).alias("__value"))
         .agg(F.count(F.lit(1)).alias("__n"), F.min(dim_id).alias("__id"))
         .select("__value", F.when(F.col("__n") == 1, F.col("__id")).alias(out))
     )
-    joined = sized_join(df, unique, [value_col], ["__value"], how="left", salt_by=salt_by)
-    return joined.drop("__value")
+    return lookup_join(df, unique, [value_col], ["__value"]).drop("__value")

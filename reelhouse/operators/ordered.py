@@ -6,35 +6,37 @@ task. Here rows are range-partitioned by the key; each partition's aggregate
 is computed once, the aggregates of earlier partitions are combined over the
 small per-partition table, and each row then only needs a window inside its
 own partition.
+
+The partitioned rows are written once to the shared folder and read back
+(``materialize``), since range bounds come from sampling: every use, and any
+recomputation after a lost executor, must see the same partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.keys import single_task_limit
-from reelhouse.sources.work import materialize
 from reelhouse.session import shuffle_partitions
+from reelhouse.sources.work import materialize
 
 _PART = "__part"
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, partitions: int | None = None) -> DataFrame:
+def _ranged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    n = shuffle_partitions(df.sparkSession)
+    return materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
     """Add ``out``: the largest ``value_col`` among rows with a smaller ``order_col``.
 
     Null for the first row(s). Rows with an equal ``order_col`` do not count
-    as before each other. A measured small input uses one window; a large
-    one is range-partitioned.
+    as before each other.
     """
-    if df.count() <= single_task_limit(df.sparkSession, None):
-        base = df
-        keyed_small = base.groupBy(order_col).agg(F.max(value_col).alias("__kmax"))
-        strictly_small = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        prior = keyed_small.select(order_col, F.max("__kmax").over(strictly_small).alias(out))
-        return base.join(prior, order_col)
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = materialize(df.repartitionByRange(n, order_col).withColumn(_PART, F.spark_partition_id()))
+    ranged = _ranged(df, [order_col])
     per_part = ranged.groupBy(_PART).agg(F.max(value_col).alias("__pmax"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_part.select(_PART, F.max("__pmax").over(earlier).alias("__carry"))
@@ -44,22 +46,12 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     strictly = Window.partitionBy(_PART).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     before_key = keyed.select(_PART, order_col, F.max("__kmax").over(strictly).alias("__local"))
     joined = ranged.join(before_key, [_PART, order_col]).join(F.broadcast(carried), _PART)
-    prev = F.greatest(F.col("__local"), F.col("__carry"))
-    return joined.withColumn(out, prev).drop(_PART, "__local", "__carry")
+    return joined.withColumn(out, F.greatest("__local", "__carry")).drop(_PART, "__local", "__carry")
 
 
-def exclusive_running_sum(df: DataFrame, order: list[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows before this one in ``order``.
-
-    ``order`` must be unique per row. Ranges of rows are summed per
-    partition; each row adds its partition's offset to a running sum inside
-    its own partition.
-    """
-    if df.count() <= single_task_limit(df.sparkSession, None):
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("bigint"))
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = materialize(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+def running_sum_before(df: DataFrame, order: Sequence[str | Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one in ``order``, which must be unique per row."""
+    ranged = _ranged(df, order)
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(_PART)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import sized_join
+from reelhouse.operators.joins import lookup_join
+from reelhouse.sources.work import materialize
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], name_col: str = "column_name", value_col: str = "value", count_col: str = "value_count") -> DataFrame:
@@ -68,7 +69,7 @@ def repeats(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     first row, all but one are repeats. Null keys form one group.
     """
     keyed = df.withColumn("__uid", F.monotonically_increasing_id())
-    first = keyed.groupBy(F.col(key).alias("__k")).agg(F.min(F.struct(*order, "__uid")).alias("__first"))
-    joined = sized_join(keyed, first, [key], ["__k"], how="left", salt_by=["__uid"], null_safe=True)
+    first = materialize(keyed.groupBy(F.col(key).alias("__k")).agg(F.min(F.struct(*order, "__uid")).alias("__first")))
+    joined = lookup_join(keyed, first, [key], ["__k"], null_safe=True)
     is_first = F.struct(*[F.col(c) for c in order], F.col("__uid")) == F.col("__first")
     return joined.where(~is_first).drop("__k", "__first", "__uid")

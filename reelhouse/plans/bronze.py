@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import parsing as P
-from reelhouse.operators.joins import sized_join
-from reelhouse.operators.keys import single_task_limit
-from reelhouse.operators.ordered import exclusive_running_sum
+from reelhouse.operators.keys import assign_dense_ids
 from reelhouse.schemas import FACT_TYPES, RECORD_FIELDS
 
 
@@ -17,60 +15,18 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return records.select("load_id", "pos", *[F.col(f"result.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-# Ways the copies of one position are split, so that a position delivered
-# many times never lands in one task.
-COPY_SPLITS = 64
-# Positions per block: running totals are global only over blocks, and
-# inside a block over at most this many positions.
-POSITIONS_PER_BLOCK = 65_536
-
-
-def number_records(flat: DataFrame, splits: int = COPY_SPLITS, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
+def number_records(flat: DataFrame) -> DataFrame:
     """Add ``id``: the 1-based place of each row in ``(load_id, pos)`` order.
 
     Ids are dense; copies of a position (a row delivered twice) take
     consecutive ids, in no particular order since they are identical. The
     rank field plays no part.
 
-    Rows are counted per ``(load_id, pos, split)``, the split coming from the
-    row's place in the input scan (a slim partial aggregate). Block totals
-    ``(load_id, pos div block)`` get a global running total (one row per
-    block); a window inside each block over its positions, then inside each
-    position over its splits, gives every ``(load_id, pos, split)`` its first
-    id. The records are joined to those starts and numbered by
-    ``row_number`` inside their split. No step gathers more than one block of
-    positions or one split of copies, and the full records are shuffled
-    once. ``flat`` must scan a stored table (its row order must be the same
-    each time it is read). An input measured under the single-task bound is
-    numbered by one window instead.
+    The order is made total by the row's place in the scan, so that the copies
+    of one position can be spread over tasks, however many they are.
     """
-    if flat.count() <= single_task_limit(flat.sparkSession, None):
-        # Measured small: one window numbers every row.
-        return flat.withColumn("id", F.row_number().over(Window.orderBy("load_id", "pos")).cast("int"))
-    split = F.pmod(F.monotonically_increasing_id(), F.lit(splits))
-    with_split = flat.withColumn("__split", split).withColumn("__blk", F.floor(F.col("pos") / F.lit(block)).cast("bigint"))
-    slim = with_split.groupBy("load_id", "__blk", "pos", "__split").agg(F.count(F.lit(1)).alias("__n"))
-    per_pos = slim.groupBy("load_id", "__blk", "pos").agg(F.sum("__n").alias("__n"))
-    per_blk = per_pos.groupBy("load_id", "__blk").agg(F.sum("__n").alias("__n"))
-    blk_start = exclusive_running_sum(per_blk, ["load_id", "__blk"], "__n", "__bstart").drop("__n")
-    in_block = Window.partitionBy("load_id", "__blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    pos_start = (
-        sized_join(per_pos, blk_start.withColumnRenamed("load_id", "__bl").withColumnRenamed("__blk", "__bb"), ["load_id", "__blk"], ["__bl", "__bb"], "inner")
-        .select("load_id", "pos", (F.col("__bstart") + F.coalesce(F.sum("__n").over(in_block), F.lit(0))).alias("__pstart"))
-    )
-    in_pos = Window.partitionBy("load_id", "pos").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
-    split_start = slim.join(pos_start, ["load_id", "pos"]).select(
-        F.col("load_id").alias("__sl"),
-        F.col("pos").alias("__sp"),
-        F.col("__split").alias("__ss"),
-        (F.col("__pstart") + F.coalesce(F.sum("__n").over(in_pos), F.lit(0))).alias("__start"),
-    )
-    joined = sized_join(with_split, split_start, ["load_id", "pos", "__split"], ["__sl", "__sp", "__ss"], "inner").drop(
-        "__sl", "__sp", "__ss"
-    )
-    inside = Window.partitionBy("load_id", "pos", "__split").orderBy("load_id")
-    numbered = joined.withColumn("id", (F.col("__start") + F.row_number().over(inside)).cast("int"))
-    return numbered.drop("__split", "__blk", "__start")
+    scanned = flat.withColumn("__scan", F.monotonically_increasing_id())
+    return assign_dense_ids(scanned, ["load_id", "pos", "__scan"]).drop("__scan").withColumn("id", F.col("id").cast("int"))
 
 
 def parse_fields(

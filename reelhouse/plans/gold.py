@@ -24,7 +24,7 @@ from reelhouse.functions.rounding import (
     median_truncated_decimal,
 )
 from reelhouse.operators import approx
-from reelhouse.operators.joins import sized_join
+from reelhouse.operators.joins import lookup_join
 from reelhouse.operators.keys import assign_ranks
 from reelhouse.sources.work import materialize
 from reelhouse.operators.quantiles import weighted_median
@@ -39,8 +39,8 @@ def _bridge_counts(bridge: DataFrame, as_: str) -> DataFrame:
     return bridge.groupBy(F.col("media_id").alias("__mid")).agg(F.count(F.lit(1)).alias(as_))
 
 
-def mart_fanout(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFrame) -> DataFrame:
-    """Per title: ``id, genre_rows, star_rows, mart_rows = max(1, g) * max(1, s)``.
+def mart_fanout(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per title: ``id``, the fact's columns ``keep``, ``genre_rows, star_rows, mart_rows = max(1, g) * max(1, s)``.
 
     Every bridge row counts (a repeated pair counts twice); bridge rows of
     unknown titles are ignored. Bridge counts are partial aggregates, so each
@@ -48,32 +48,27 @@ def mart_fanout(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFram
     """
     g = _bridge_counts(genre_bridge, "genre_rows")
     s = _bridge_counts(star_bridge, "star_rows")
-    ids = facts.select("id")
+    ids = facts.select("id", *keep)
     out = ids.join(g, ids["id"] == g["__mid"], "left").drop("__mid")
     out = out.join(s, out["id"] == s["__mid"], "left").drop("__mid")
     gr = F.coalesce(F.col("genre_rows"), F.lit(0)).cast("bigint")
     sr = F.coalesce(F.col("star_rows"), F.lit(0)).cast("bigint")
     return out.select(
         "id",
+        *keep,
         gr.alias("genre_rows"),
         sr.alias("star_rows"),
         (F.greatest(gr, F.lit(1)) * F.greatest(sr, F.lit(1))).alias("mart_rows"),
     )
 
 
-def _weighted_gross(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFrame) -> DataFrame:
-    fan = mart_fanout(facts, genre_bridge, star_bridge)
-    gross = facts.select(F.col("id").alias("__id"), "gross_revenue_usd")
-    return fan.join(gross, fan["id"] == gross["__id"]).drop("__id")
-
-
 def mart_median(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFrame) -> tuple[float | None, int, int]:
     """``(median, mart_rows, counted_rows)`` of revenue over the mart's rows.
 
     Each title with revenue counts once per mart row it produces.
     """
-    # One row per title: computed once, then read for the totals and the median.
-    weighted = materialize(_weighted_gross(facts, genre_bridge, star_bridge).select("gross_revenue_usd", "mart_rows"))
+    # Two numbers per title: computed once, then read for the totals and each pass of the median.
+    weighted = materialize(mart_fanout(facts, genre_bridge, star_bridge, ("gross_revenue_usd",)).select("gross_revenue_usd", "mart_rows"))
     totals = weighted.agg(
         F.sum("mart_rows").alias("mart_rows"),
         F.sum(F.when(F.col("gross_revenue_usd").isNotNull(), F.col("mart_rows"))).alias("counted"),
@@ -117,14 +112,14 @@ def flat_mart(
         median, _, _ = mart_median(facts, genre_bridge, star_bridge)
     certs = _names(certificate_names, "certificate", "__cid", "certificate")
     dirs = _names(director_names, "director", "__did", "director")
-    named = sized_join(facts, certs, ["certificate_id"], ["__cid"], "left").drop("__cid")
-    named = sized_join(named, dirs, ["director_id"], ["__did"], "left", salt_by=["id"]).drop("__did")
+    named = lookup_join(facts, certs, ["certificate_id"], ["__cid"]).drop("__cid")
+    named = lookup_join(named, dirs, ["director_id"], ["__did"]).drop("__did")
 
     genres = _names(genre_names, "genre", "__gid", "genre")
-    g = sized_join(genre_bridge, genres, ["genre_id"], ["__gid"], "left", salt_by=["media_id"])
+    g = lookup_join(genre_bridge, genres, ["genre_id"], ["__gid"])
     g = g.select(F.col("media_id").alias("__gmid"), "genre")
     stars = _names(star_names, "star", "__sid", "star")
-    s = sized_join(star_bridge, stars, ["star_id"], ["__sid"], "left", salt_by=["media_id"])
+    s = lookup_join(star_bridge, stars, ["star_id"], ["__sid"])
     s = s.select(F.col("media_id").alias("__smid"), "star")
 
     mart = named.join(g, named["id"] == g["__gmid"], "left").drop("__gmid")
@@ -164,7 +159,7 @@ def member_metrics(facts: DataFrame, bridge: DataFrame, member_col: str, names:
         mean_half_up_decimal("viewer_rating", 2, 1).alias("mean_viewer_rating"),
         mean_half_even_int("meta_score").alias("mean_meta_score"),
     )
-    named = sized_join(per_member, _names(names, name_col, "__nid", name_col), [member_col], ["__nid"], "left").drop("__nid")
+    named = lookup_join(per_member, _names(names, name_col, "__nid", name_col), [member_col], ["__nid"]).drop("__nid")
     return named.select(member_col, name_col, "titles", "mean_gross_revenue_usd", "mean_viewer_rating", "mean_meta_score")
 
 
@@ -179,8 +174,8 @@ def director_leaderboard(facts: DataFrame, director_names: DataFrame) -> DataFra
     rating, then mean revenue, both descending with nulls last."""
     metrics = director_metrics(facts)
     names = _names(director_names, "director", "__did", "director")
-    named = sized_join(metrics, names, ["director_id"], ["__did"], "left").drop("__did")
-    ranked = assign_ranks(named, director_order(), "place")
+    named = lookup_join(metrics, names, ["director_id"], ["__did"]).drop("__did")
+    ranked = assign_ranks(named, ["mean_viewer_rating", "mean_gross_revenue_usd"], director_order(), "place")
     return ranked.select("place", "director_id", "director", "mean_gross_revenue_usd", "mean_viewer_rating", "mean_meta_score")
 
 
@@ -188,7 +183,7 @@ def _genre_rows(facts: DataFrame, genre_bridge: DataFrame, genre_names: DataFram
     cols = facts.select(F.col("id").alias("__id"), "runtime_minutes", "gross_revenue_usd", "viewer_rating", "meta_score", "no_of_votes")
     rows = genre_bridge.select("media_id", "genre_id").join(cols, F.col("media_id") == F.col("__id")).drop("__id")
     names = _names(genre_names, "genre", "__gid", "genre")
-    return sized_join(rows, names, ["genre_id"], ["__gid"], "left", salt_by=["media_id"]).drop("__gid")
+    return lookup_join(rows, names, ["genre_id"], ["__gid"]).drop("__gid")
 
 
 def genre_metrics(facts: DataFrame, genre_bridge: DataFrame, genre_names: DataFrame) -> DataFrame:
@@ -228,7 +223,7 @@ def approx_mart_median(facts: DataFrame, genre_bridge: DataFrame, star_bridge: D
     Each title's value is repeated ``mart_rows`` times inside the map-side
     sketch update; the repeats never leave the task.
     """
-    weighted = _weighted_gross(facts, genre_bridge, star_bridge).where(F.col("gross_revenue_usd").isNotNull())
+    weighted = mart_fanout(facts, genre_bridge, star_bridge, ("gross_revenue_usd",)).where(F.col("gross_revenue_usd").isNotNull())
     expanded = weighted.select(F.explode(F.array_repeat(F.col("gross_revenue_usd"), F.col("mart_rows").cast("int"))).alias("v"))
     return expanded.agg(
         approx.approx_median("v").cast("int").alias("approx_median_gross_revenue_usd"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import split_list
-from reelhouse.operators.joins import sized_join
+from reelhouse.operators.joins import lookup_join
 from reelhouse.operators.keys import dimension_by_first_seen
 from reelhouse.operators.reshape import distinct_items, explode_delimited, unpivot_slots
 from reelhouse.plans.bronze import parse_fields
@@ -70,8 +70,8 @@ def fact_table(
     parsed = parse_fields(numbered, keep=("id",), types=types)
     cert = certificates.select(F.col("certificate").alias("__cert"), F.col("id").alias("certificate_id"))
     dirs = directors.select(F.col("director").alias("__dir"), F.col("id").alias("director_id"))
-    with_cert = sized_join(parsed, cert, ["certificate"], ["__cert"], "left", salt_by=["id"]).drop("__cert")
-    with_dir = sized_join(with_cert, dirs, ["director"], ["__dir"], "left", salt_by=["id"]).drop("__dir")
+    with_cert = lookup_join(parsed, cert, ["certificate"], ["__cert"]).drop("__cert")
+    with_dir = lookup_join(with_cert, dirs, ["director"], ["__dir"]).drop("__dir")
     return conform(with_dir, types)
 
 
@@ -83,7 +83,7 @@ def genre_bridge(numbered: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct ``(media_id, genre_id)`` pairs; every item must be in ``genres``."""
     items = numbered.select("id", F.explode(distinct_items(split_list("Genre", ", "))).alias("genre"))
     dim = genres.select(F.col("genre").alias("__g"), F.col("id").alias("genre_id"))
-    joined = sized_join(items, dim, ["genre"], ["__g"], "left", salt_by=["id"])
+    joined = lookup_join(items, dim, ["genre"], ["__g"])
     return joined.select(F.col("id").cast("int").alias("media_id"), _required("genre_id", "genre").cast("int").alias("genre_id"))
 
 
@@ -91,5 +91,5 @@ def star_bridge(numbered: DataFrame, stars: DataFrame) -> DataFrame:
     """Distinct ``(media_id, star_id)`` pairs; every star must be in ``stars``."""
     items = numbered.select("id", F.explode(distinct_items(F.array(*[F.col(c) for c in STAR_FIELDS]))).alias("star"))
     dim = stars.select(F.col("star").alias("__s"), F.col("id").alias("star_id"))
-    joined = sized_join(items, dim, ["star"], ["__s"], "left", salt_by=["id"])
+    joined = lookup_join(items, dim, ["star"], ["__s"])
     return joined.select(F.col("id").cast("int").alias("media_id"), _required("star_id", "star").cast("int").alias("star_id"))

@@ -23,6 +23,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -79,22 +80,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
-
-
-# Size bounds, settable per session (tests lower them to exercise the paths
-# taken on large data).
-SINGLE_TASK_ROWS_KEY = "spark.reelhouse.singleTaskRows"
-BROADCAST_ROWS_KEY = "spark.reelhouse.broadcastRows"
-SALTS_KEY = "spark.reelhouse.salts"
-
-# Largest measured row count numbered or ranked in a single task.
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-# Largest measured lookup table broadcast to every executor, in rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Copies of a lookup table that is too large to broadcast, to spread hot keys.
-DEFAULT_SALTS = 16
-
-
-def int_setting(spark: SparkSession, key: str, default: int) -> int:
-    value = spark.conf.get(key, None)
-    return int(value) if value not in (None, "") else default

@@ -34,16 +34,10 @@ def test_mart_plan_has_no_single_partition_exchange(spark, data_root):
     assert "SinglePartition" not in plan(mart)
 
 
-def test_dimension_plan_on_large_data_keeps_single_partition_steps_per_partition(spark, data_root):
-    from reelhouse.session import SINGLE_TASK_ROWS_KEY
-
+def test_dimension_plan_keeps_single_partition_steps_per_partition(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     flat = flatten_records(read_table(spark, folder, "media_records"))
-    spark.conf.set(SINGLE_TASK_ROWS_KEY, "0")
-    try:
-        lines = plan(silver.directors_dimension(flat)).splitlines()
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_KEY)
+    lines = plan(silver.directors_dimension(flat)).splitlines()
     singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
     assert singles
     # Each single-partition exchange gathers one count per range partition.
@@ -65,18 +59,14 @@ def test_filter_reaches_the_scan(spark, data_root):
 
 
 def test_mart_fanout_joins_share_one_partitioning_of_the_fact(spark, data_root):
-    from reelhouse.session import BROADCAST_ROWS_KEY
-
     folder = os.path.join(data_root, "sf0.001")
     m = read_silver_model(spark, folder)
-    spark.conf.set(BROADCAST_ROWS_KEY, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         mart = gold.flat_mart(m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"], median=1.0)
         p = plan(mart)
     finally:
-        spark.conf.unset(BROADCAST_ROWS_KEY)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # The fact is shuffled by title id once; both bridges are shuffled by media id.

@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators.keys import assign_ranks, unique_id_lookup
 from reelhouse.operators.profiling import repeats
 from reelhouse.plans import silver
 from reelhouse.plans.bronze import flatten_records, number_records
-from reelhouse.session import BROADCAST_ROWS_KEY, SINGLE_TASK_ROWS_KEY
 from tests.fixtures import record, records_from
 
 HOT_COPIES = 3000
@@ -25,18 +25,9 @@ def skewed(spark, tmp_path_factory):
     return flatten_records(spark.read.parquet(path)), recs
 
 
-@pytest.fixture()
-def large_data(spark):
-    spark.conf.set(SINGLE_TASK_ROWS_KEY, "0")
-    spark.conf.set(BROADCAST_ROWS_KEY, "0")
-    yield
-    spark.conf.unset(SINGLE_TASK_ROWS_KEY)
-    spark.conf.unset(BROADCAST_ROWS_KEY)
-
-
-def test_numbering_with_a_hot_copy_group(spark, skewed, large_data):
+def test_numbering_with_a_hot_copy_group(spark, skewed):
     flat, recs = skewed
-    numbered = number_records(flat, splits=8).select("load_id", "pos", "id").collect()
+    numbered = number_records(flat).select("load_id", "pos", "id").collect()
     assert sorted(r["id"] for r in numbered) == list(range(1, len(recs) + 1))
     hot = sorted(r["id"] for r in numbered if (r["load_id"], r["pos"]) == (1, 5))
     assert hot == list(range(1, HOT_COPIES + 1))
@@ -46,27 +37,42 @@ def test_numbering_with_a_hot_copy_group(spark, skewed, large_data):
 
 def test_copies_of_one_position_are_spread(spark, skewed):
     flat, _ = skewed
-    splits = flat.where("load_id = 1").select(F.pmod(F.monotonically_increasing_id(), F.lit(8)).alias("s")).distinct().count()
-    assert splits == 8
+    numbered = number_records(flat.where("load_id = 1"))
+    # Read back as written: one file per range of copies.
+    assert len(numbered.inputFiles()) > 4
 
 
-def test_repeats_with_a_hot_title(spark, skewed, large_data):
+def test_repeats_with_a_hot_title(spark, skewed):
     flat, recs = skewed
     got = repeats(flat.select("load_id", "pos", "Series_Title"), "Series_Title", ["load_id", "pos"]).count()
     titles = Counter(r[2]["Series_Title"] for r in recs)
     assert got == len(recs) - len(titles)
 
 
-def test_director_dimension_with_a_hot_director(spark, skewed, large_data):
+def test_director_dimension_with_a_hot_director(spark, skewed):
     flat, _ = skewed
     dim = {r["director"]: r["id"] for r in silver.directors_dimension(flat).collect()}
     assert dim["Hot Director"] == 1
     assert sorted(dim.values()) == list(range(1, len(dim) + 1))
 
 
-def test_numbering_across_many_small_blocks(spark, skewed, large_data):
+def test_a_hot_lookup_key_is_split(spark, skewed, shuffled_joins):
     flat, recs = skewed
-    numbered = number_records(flat, splits=4, block=16).select("load_id", "pos", "id").collect()
-    assert sorted(r["id"] for r in numbered) == list(range(1, len(recs) + 1))
-    rest = {(r["load_id"], r["pos"]): r["id"] for r in numbered if r["load_id"] == 2}
-    assert [rest[(2, p)] for p in range(200)] == list(range(HOT_COPIES + 1, HOT_COPIES + 201))
+    names = spark.createDataFrame([(i, f"D{i}") for i in range(500)] + [(500, "Hot Director"), (501, "D1")], "id int, director string")
+    # A text of its own keeps each row from vanishing in the shuffle's compression.
+    rows = flat.select("Director", F.md5(F.monotonically_increasing_id().cast("string")).alias("note"))
+    found = unique_id_lookup(rows, names, "Director", "director")
+    by_id = Counter(r["lookup_id"] for r in found.collect())
+    assert by_id[500] == sum(r[2]["Director"] == "Hot Director" for r in recs) and by_id[None] == 0 and by_id[1] == 0
+    ran = found.groupBy("lookup_id").agg(F.max("note"))
+    ran.collect()
+    assert "skew=true" in ran._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ties_share_a_place(spark):
+    rows = [(i, 7 if i < 900 else None, i % 3 if i >= 900 else 5) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id int, a int, b int")
+    placed = assign_ranks(df, ["a", "b"], [F.desc_nulls_last("a"), F.desc_nulls_last("b")]).collect()
+    counts = Counter((None if r.a is None else r.a, r.b) for r in placed)
+    starts = {(7, 5): 1, (None, 2): 901, (None, 1): 901 + counts[None, 2], (None, 0): 901 + counts[None, 2] + counts[None, 1]}
+    assert len(placed) == 1000 and all(r.place == starts[r.a, r.b] for r in placed)
