@@ -872,11 +872,7 @@ def gold_director_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the four gold tables from the published silver model."""
-    m = _model(spark, folder)
-    with job_warehouse(spark, folder, "gold_refresh").publishing() as stage, work_scope(spark):
-        g = refresh.build_gold(
-            stage("gold"), m["title_facts"], m["title_genres"], m["title_stars"], m["genre_names"], m["star_names"], m["director_names"], m["certificate_names"]
-        )
+    g = refresh.gold_refresh(job_warehouse(spark, folder, "gold_refresh"), _model(spark, folder))
     rows = refresh.table_counts([("gold", g, refresh.GOLD_TABLES)])
     return refresh.counts_frame(spark, rows, with_layer=False)
 

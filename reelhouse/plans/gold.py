@@ -216,21 +216,13 @@ def approx_genre_medians(facts: DataFrame, genre_bridge: DataFrame, genre_names:
     )
 
 
-def approx_mart_median(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFrame) -> DataFrame:
-    """Approximate fan-out-weighted median revenue with rank error at most
-    1/10,000 of the weight, and the exact counted weight.
-
-    Each title's value is repeated ``mart_rows`` times inside the map-side
-    sketch update; the repeats never leave the task.
-    """
-    weighted = mart_fanout(facts, genre_bridge, star_bridge, ("gross_revenue_usd",)).where(F.col("gross_revenue_usd").isNotNull())
-    expanded = weighted.select(F.explode(F.array_repeat(F.col("gross_revenue_usd"), F.col("mart_rows").cast("int"))).alias("v"))
-    return expanded.agg(
-        approx.approx_median("v").cast("int").alias("approx_median_gross_revenue_usd"),
-        F.count(F.lit(1)).cast("bigint").alias("counted_rows"),
-    ).select(
-        F.when(F.col("counted_rows") > 0, F.col("approx_median_gross_revenue_usd")).alias("approx_median_gross_revenue_usd"),
-        "counted_rows",
+def approx_mart_median(facts: DataFrame, genre_bridge: DataFrame, star_bridge: DataFrame, error: float = 1e-4) -> DataFrame:
+    """Approximate fan-out-weighted median revenue with a rank error of at most
+    ``error`` of the weight, and the exact counted weight."""
+    weighted = materialize(mart_fanout(facts, genre_bridge, star_bridge, ("gross_revenue_usd",)).select("gross_revenue_usd", "mart_rows"))
+    median, counted = weighted_median(weighted, "gross_revenue_usd", "mart_rows", error)
+    return facts.sparkSession.createDataFrame(
+        [(None if median is None else int(median), counted)], "approx_median_gross_revenue_usd int, counted_rows bigint"
     )
 
 

@@ -38,6 +38,11 @@ from reelhouse.schemas import AUDIT_SCHEMA
 
 PUBLISHED = "_published"
 
+# Run folders that this process made and has not removed, as (root, layer, run),
+# and the runs among them that are still being written or read unpublished.
+_MADE: set[tuple[str, str, str]] = set()
+_OPEN: set[str] = set()
+
 # One lock per audit log location: appends from threads of one application
 # claim ids one at a time. Separate applications rely on the file system's
 # create-if-absent being atomic (as on HDFS).
@@ -172,6 +177,7 @@ class Warehouse:
         try:
             yield open_stage
             self.fs.touch(self.marker(run))
+            _OPEN.discard(run)
         except BaseException:
             for stage in stages:
                 stage.discard()
@@ -193,6 +199,30 @@ class Warehouse:
         stage.publish()
         return out
 
+    # -- cleaning up -------------------------------------------------------
+    def clean_up(self, keep: int = 2) -> list[tuple[str, str]]:
+        """Remove the runs of each layer that are older than its ``keep`` newest published ones.
+
+        Only runs that this process made are removed, published or not; a run still
+        being written, or left open for a result that reads it, stays. Readers find
+        the newest run throughout, and a reader that took a ``snapshot`` can go on
+        until ``keep`` newer runs are published. Returns what was removed, as
+        ``(layer, run)``; a second call removes nothing.
+        """
+        if keep < 1:
+            raise ValueError("keep at least the newest run")
+        made = {(layer, run) for root, layer, run in _MADE if root == self.root and run not in _OPEN}
+        kept = {(layer, run) for layer in {layer for layer, _ in made} for run in self.published_runs(layer)[-keep:]}
+        removed = sorted(made - kept)
+        left = {run for _, run in kept}
+        for layer, run in removed:
+            if run not in left:
+                # First the marker, so that no reader takes a run that is half gone.
+                self.fs.delete(self.marker(run))
+            self.fs.delete(f"{self._runs_dir(layer)}/{run}")
+            _MADE.discard((self.root, layer, run))
+        return removed
+
     # -- audit log ---------------------------------------------------------
     @property
     def audit_location(self) -> str:
@@ -210,17 +240,18 @@ class Warehouse:
         )
 
     def seed_audit_log(self, log: DataFrame) -> None:
-        """Start the audit log from existing rows, if it does not exist yet.
+        """Add the rows of ``log`` that the audit log does not hold yet, unchanged.
 
-        The largest seeded load id is also recorded as a claim, so that later
+        The largest load id among them is also recorded as a claim, so that later
         appends find the next id from the claims alone.
         """
-        if not self.fs.exists(self.audit_location):
-            seed = _conform_audit(log)
-            seed.write.parquet(f"{self.audit_location}/seed")
-            top = self.spark.read.parquet(f"{self.audit_location}/seed").agg(F.max("load_id")).first()[0]
-            if top is not None:
-                self.fs.touch(f"{self.audit_location}/_claims/{top:020d}")
+        with _audit_lock(self.audit_location):
+            seed = f"{self.audit_location}/seed-{new_run_id()}"
+            _conform_audit(log).exceptAll(self.audit_log()).write.parquet(seed)
+            top = self.spark.read.parquet(seed).agg(F.max("load_id")).first()[0]
+            claim = f"{self.audit_location}/_claims/{top or 0:020d}"
+            if top is not None and not self.fs.exists(claim):
+                self.fs.touch(claim)
 
     def _claim_load_id(self) -> int:
         """Reserve the next load id by creating its claim file, which fails if it exists.
@@ -269,6 +300,8 @@ class Stage:
         self.layer = layer
         self.run = run
         self.location = f"{warehouse._runs_dir(layer)}/{run}"
+        _MADE.add((warehouse.root, layer, run))
+        _OPEN.add(run)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this stage and return it read back."""
@@ -317,9 +350,12 @@ class Stage:
             self.discard()
             raise
         self.warehouse.fs.touch(self.warehouse.marker(self.run))
+        _OPEN.discard(self.run)
 
     def discard(self) -> None:
         """Remove this run's unpublished files (only ever files this stage wrote)."""
         fs = self.warehouse.fs
         if not fs.exists(self.warehouse.marker(self.run)) and fs.exists(self.location):
             fs.delete(self.location)
+            _MADE.discard((self.warehouse.root, self.layer, self.run))
+        _OPEN.discard(self.run)

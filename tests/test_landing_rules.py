@@ -79,3 +79,19 @@ def test_days_are_utc_in_any_session(spark):
         assert [str(r["day"]) for r in daily_counts(rows).collect()] == ["2025-03-01"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up bodies: numbers in several forms, and texts that look like them.
+    body = (
+        '{"result": [{"rank": 7, "Viewer_Rating": 8.10, "Gross": 1234567890123456789012345, "No_of_Votes": 1e3, "Meta_score": -0.50E+02,'
+        ' "Overview": "is 8.10, \\"x\\": 9.90] {1.0} \\\\", "Runtime": "1.50", "Star1": true, "Star2": null, "Star3": [ 1.0 , 2]}], "n": 5 }'
+    )
+    odd = ['{"result": [01]}', '{"result": [1.]}', '{1: 2}', '{"result": [{"rank": 1}] 2}', '{"result": [-]}', "5"]
+    rows = _landings(spark, [body, *odd])
+    (r,) = records_from_landings(rows).collect()
+    assert (r["rank"], r.Viewer_Rating, r.Gross, r.No_of_Votes, r.Meta_score) == ("7", "8.10", "1234567890123456789012345", "1e3", "-0.50E+02")
+    assert (r.Overview, r.Runtime, r.Star1, r.Star2, r.Star3) == ('is 8.10, "x": 9.90] {1.0} \\', "1.50", "true", None, '["1.0","2"]')
+    long = _landings(spark, ['{"result": [{"Overview": "' + "\\u00e9 1, " * 200_000 + '", "rank": 2.0}]}'])
+    (r,) = records_from_landings(long).collect()
+    assert r["rank"] == "2.0" and len(r.Overview) == 1_000_000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import catalogue
 from reelhouse.plans import refresh
+from reelhouse.schemas import AUDIT_SCHEMA
 from reelhouse.sources.tables import read_table
 from reelhouse.sources.warehouse import CheckFailed, Warehouse
 
@@ -224,3 +225,54 @@ def test_failed_landing_refresh_leaves_previous_output(spark, tmp_path, data_roo
     assert refresh.is_data_failure(failure.value)
     assert {layer: wh.published_runs(layer) for layer in ("bronze", "silver", "gold")} == before
     assert wh.audit_log().count() == audit_before
+
+
+def test_clean_up_keeps_the_newest_runs_and_those_in_use(spark, tmp_path):
+    wh, other = Warehouse(spark, str(tmp_path / "a")), Warehouse(spark, str(tmp_path / "b"))
+    for n in range(10):
+        with wh.publishing() as stage:
+            stage("silver").write("t", spark.range(n))
+            if n < 5:
+                stage("gold").write("t", spark.range(n))
+    with other.publishing() as stage:
+        stage("gold").write("t", spark.range(3))
+    running = wh.stage("gold")
+    running.write("t", spark.range(77))
+    removed = wh.clean_up(keep=2)
+    assert len(removed) == 8 + 3
+    assert [len(wh.published_runs(layer)) for layer in ("silver", "gold")] == [2, 2]
+    # Two runs of silver alone, two of gold, the one being written, and their markers.
+    assert len(wh.fs.list_dirs(str(tmp_path / "a" / "gold" / "_runs"))) == 3
+    assert len(wh.fs.list_names(str(tmp_path / "a" / "_published"))) == 4
+    assert wh.read("silver", "t").count() == 9 and wh.read("gold", "t").count() == 4
+    assert wh.clean_up(keep=2) == [] and other.read("gold", "t").count() == 3
+    running.publish()
+    assert wh.read("gold", "t").count() == 77
+    with pytest.raises(ValueError):
+        wh.clean_up(keep=0)
+
+
+def test_clean_up_leaves_runs_of_other_processes(spark, tmp_path):
+    from reelhouse.sources import warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for n in range(4):
+        with wh.publishing() as stage:
+            stage("gold").write("t", spark.range(n))
+    first = wh.published_runs("gold")[0]
+    warehouse._MADE.discard((wh.root, "gold", first))
+    wh.clean_up(keep=1)
+    assert len(wh.published_runs("gold")) == 2 and wh.read("gold", "t", first).count() == 0
+
+
+def test_rows_added_to_the_given_log_appear_later(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = [(n, "feed", None, n) for n in (1, 2, 7)]
+    log = spark.createDataFrame(rows, AUDIT_SCHEMA)
+    wh.seed_audit_log(log.where("load_id < 7"))
+    wh.append_audit("job", 5)
+    wh.seed_audit_log(log)
+    wh.seed_audit_log(log)
+    wh.append_audit("job", 6)
+    found = sorted((r.load_id, r.source, r.row_count) for r in wh.audit_log().collect())
+    assert found == [(1, "feed", 1), (2, "feed", 2), (3, "job", 5), (7, "feed", 7), (8, "job", 6)]
