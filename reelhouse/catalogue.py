@@ -27,6 +27,7 @@ from reelhouse.functions.parsing import (
 )
 from reelhouse.operators import approx
 from reelhouse.operators.constraints import foreign_key_violations, key_violations, range_violations, unique_violations
+from reelhouse.operators.distances import distances
 from reelhouse.operators.joins import lookup_join
 from reelhouse.operators.keys import unique_id_lookup
 from reelhouse.sources.work import materialize, work_scope
@@ -378,6 +379,43 @@ def title_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return films.snapshot_changes(_records(spark, folder), read_table(spark, folder, "record_films"))
 
 
+def chart_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Films that entered, left or stayed in the ranked list from each load to the next, and the places they moved."""
+    return films.chart_movements(_records(spark, folder), read_table(spark, folder, "record_films"))
+
+
+def complete_film_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The film of each record without a film key, where title, director and year leave one.
+
+    The known keys and those found are published together as ``record_films``.
+    """
+    keys = read_table(spark, folder, "record_films")
+    found = materialize(films.missing_keys(_records(spark, folder), keys, store=materialize))
+    added = found.where(F.col("film_id").isNotNull()).select("load_id", "pos", "film_id")
+    with job_warehouse(spark, folder, "complete_film_keys").publishing() as stage:
+        stage("silver").write("record_films", keys.where(F.col("film_id").isNotNull()).select("load_id", "pos", "film_id").unionByName(added))
+    return found
+
+
+def film_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each film was described from which load to which.
+
+    The listings seen so far are kept in this job's warehouse beside the history, so
+    that a load older than those can still split or join versions.
+    """
+    wh = job_warehouse(spark, folder, "film_history")
+    run = wh.latest_run("gold")
+    known = wh.read("gold", "film_descriptions", run) if run else None
+    records = _records(spark, folder)
+    with wh.publishing() as stage:
+        gold_stage = stage("gold")
+        loads = films.film_loads(records, read_table(spark, folder, "record_films"))
+        listed = gold_stage.write("film_descriptions", films.merge_descriptions(known, films.descriptions(records, loads)))
+        history = gold_stage.write("film_history", films.versions(listed))
+        gold_stage.require({"film_history:primary_key": key_violations(history, ["film_id", "first_load_id"])})
+    return history
+
+
 # -- silver from records ------------------------------------------------------
 
 
@@ -784,6 +822,18 @@ def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("star_id_1", "star_id_2", "star_1", "star_2", "titles_together", "mean_viewer_rating")
 
 
+def star_distances(spark: SparkSession, folder: str, start: int | None = None) -> DataFrame:
+    """Through how many shared titles each star is linked to ``start``, by default the star on the most titles."""
+    m = _model(spark, folder)
+    pairs = m["title_stars"].join(m["title_facts"].select(F.col("id").alias("media_id")), "media_id", "left_semi").distinct()
+    if start is None:
+        most = pairs.groupBy("star_id").count().orderBy(F.desc("count"), "star_id").first()
+        start = most["star_id"] if most else None
+    found = distances(pairs, "media_id", "star_id", start)
+    names = m["star_names"].select(F.col("id").alias("star_id"), "star")
+    return pairs.select("star_id").distinct().join(names, "star_id", "left").join(found, "star_id", "left")
+
+
 def mart_median_gross(spark: SparkSession, folder: str) -> DataFrame:
     """The mart's fan-out-weighted median revenue, with the mart's row counts."""
     m = _model(spark, folder)
