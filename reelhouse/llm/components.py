@@ -4,9 +4,10 @@ Both steps replace edges by edges to the smallest node of a neighbourhood:
 large-star links a node's larger neighbours to it, small-star the node itself
 and its smaller neighbours. When neither changes the edges, every node is
 linked to the smallest node of its component. A node's neighbours are never
-gathered: the smallest one is aggregated and joined back, so a node with a
-third of all edges is spread over tasks. Each round is written to the shared
-folder, so a lost executor repeats a round at most.
+gathered: the smallest one is aggregated, stored and joined back. Since it is
+stored, Spark shuffles the edges for that join alone and can split those of a node
+that has a third of them over several tasks. Each round is written to the shared
+folder too, so a lost executor repeats a round at most.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from reelhouse.sources.work import materialize
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = materialize(edges.groupBy("a").agg(F.min("b").alias("m")))
     moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b")))
 
@@ -46,4 +47,4 @@ def components(edges: DataFrame) -> DataFrame:
         before, state = state, now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
         if state == before or state[0] == 0:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        now = materialize(_small_star(_large_star(now)).distinct())
+        now = materialize(_small_star(materialize(_large_star(now))).distinct())

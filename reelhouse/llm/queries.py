@@ -76,12 +76,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     Starts with an empty cache of its own; pass a lasting folder to
     ``token_counts.count_tokens`` to keep counts between runs.
     """
-    docs = read_table(spark, folder, "documents")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
     cache = f"{shared_root(spark)}/reelhouse/token_counts/{new_run_id()}"
     counted = token_counts.count_tokens(docs, Encoder.from_file(tokenizer_path()), cache)
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_bytes",
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )

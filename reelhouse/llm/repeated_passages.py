@@ -384,10 +384,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
         .join(whole.unionByName(found.select("anchor", "stretch", F.col("first").alias("from"), F.col("windows").alias("count"))), ["anchor", "stretch"])
         .select("row", (F.col("first") + F.col("from")).alias("start"), "count", size.alias("size"), in_words.alias("in_words"))
         .select("row", F.struct("start", (F.col("start") + F.col("count") - 1 + F.col("size")).alias("end"), "in_words").alias("span"))
-        .groupBy("row")
+        .groupBy(F.col("row").alias("__row"))
         .agg(F.collect_set("span").alias("__spans"))
     )
-    joined = rows.withColumn("__row", key).join(spans, F.col("__row") == F.col("row"), "left").drop("__row", "row")
+    joined = rows.withColumn("__key", key).join(spans, F.col("__key") == F.col("__row"), "left").drop("__key", "__row")
     at = rows.columns.index("text")
 
     def removed(batch):

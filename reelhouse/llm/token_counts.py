@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.arrow import map_batches
 from reelhouse.llm.tokens import Encoder
 from reelhouse.sources.warehouse import FileSystem, new_run_id
+from reelhouse.sources.work import materialize
 
 CACHE_SCHEMA = "version string, digest binary, n_tokens long"
 
@@ -53,7 +54,8 @@ def count_tokens(docs: DataFrame, encoder: Encoder, cache: str, text: str = "tex
         return [[shared.value.version] * batch.num_rows, digests, [len(count(t)) for t in texts.to_pylist()]]
 
     map_batches(misses, encode, CACHE_SCHEMA).write.parquet(f"{cache}/{new_run_id()}")
-    counts = (
+    # Stored, so that Spark can split the join below where many rows hold one text.
+    counts = materialize(
         read_cache(spark, cache)
         .where(F.col("version") == encoder.version)
         .groupBy(F.col("digest").alias("__digest"))

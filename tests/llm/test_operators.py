@@ -327,3 +327,10 @@ def test_wrappers_keep_their_article(wrapper, inner):
 def test_long_comments_stay_out():
     page = "<div class='post'><p>The article, in short, is this text.</p></div><div id='comments'>" + "<p>A reader, says things.</p>" * 6 + "</div>"
     assert page_text.main_text(page) == "The article, in short, is this text."
+
+
+def test_repeats_beside_columns_of_any_name(docs, nothing):
+    names = {"score": "row", "source": "anchor", "kept": "span"}
+    found = repeated_passages.remove_repeats(docs.withColumnsRenamed(names), as_text=True, words=50)
+    assert found.columns == ["doc_id", "text", "anchor", "row", "span", "removed", "kept"]
+    assert found.where("row = 'extra'").count() == docs.count()
