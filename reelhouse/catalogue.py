@@ -41,6 +41,7 @@ from reelhouse.session import shared_root
 from reelhouse.sources import landings as L
 from reelhouse.sources.tables import read_silver_model, read_table
 from reelhouse.sources.warehouse import CheckFailed, Warehouse, new_run_id, row_counts
+from reelhouse.streaming.genres import read_genre_metrics, read_record_stream, start_genre_metrics
 from reelhouse.streaming.landings import (
     read_daily_counts,
     read_landing_stream,
@@ -1059,3 +1060,11 @@ def stream_daily_landing_counts(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_daily_landing_counts")
     run_to_end(start_daily_counts(_landing_stream(spark, folder), out, ck))
     return read_daily_counts(spark, out)
+
+
+def live_genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre metrics kept current while loads stream in, each film counted once by its newest listing."""
+    out, ck = _stream_dirs(spark, "live_genre_metrics")
+    records = read_record_stream(spark, folder, file_glob="media_records.parquet")
+    run_to_end(start_genre_metrics(records, read_table(spark, folder, "record_films"), out, ck))
+    return read_genre_metrics(spark, out)

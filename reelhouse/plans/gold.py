@@ -14,7 +14,7 @@ mart, and added to every row as a constant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.rounding import (
@@ -186,6 +186,18 @@ def _genre_rows(facts: DataFrame, genre_bridge: DataFrame, genre_names: DataFram
     return lookup_join(rows, names, ["genre_id"], ["__gid"]).drop("__gid")
 
 
+def genre_measures() -> list[Column]:
+    """The measures of a genre over rows of its titles that carry ``genre`` and the parsed fields."""
+    return [
+        mean_half_even_int("runtime_minutes").alias("mean_runtime_minutes"),
+        F.sum(F.col("gross_revenue_usd").cast("bigint")).alias("total_gross_revenue_usd"),
+        median_truncated_decimal("viewer_rating", 2, 1).alias("median_viewer_rating"),
+        median_half_even_int("meta_score").alias("median_meta_score"),
+        F.sum(F.col("no_of_votes").cast("bigint")).alias("total_votes"),
+        F.count("genre").cast("int").alias("genre_count_in_dataset"),
+    ]
+
+
 def genre_metrics(facts: DataFrame, genre_bridge: DataFrame, genre_names: DataFrame) -> DataFrame:
     """Per ``genre_id`` over its titles (each bridge row counts): mean runtime,
     total revenue and votes, median rating and critic score, and count.
@@ -196,12 +208,7 @@ def genre_metrics(facts: DataFrame, genre_bridge: DataFrame, genre_names: DataFr
     rows = _genre_rows(facts, genre_bridge, genre_names)
     return rows.groupBy("genre_id").agg(
         F.min("genre").alias("genre"),
-        mean_half_even_int("runtime_minutes").alias("mean_runtime_minutes"),
-        F.sum(F.col("gross_revenue_usd").cast("bigint")).alias("total_gross_revenue_usd"),
-        median_truncated_decimal("viewer_rating", 2, 1).alias("median_viewer_rating"),
-        median_half_even_int("meta_score").alias("median_meta_score"),
-        F.sum(F.col("no_of_votes").cast("bigint")).alias("total_votes"),
-        F.count("genre").cast("int").alias("genre_count_in_dataset"),
+        *genre_measures(),
     )
 
 

@@ -31,6 +31,14 @@ STAR_FIELDS: tuple[str, ...] = ("Star1", "Star2", "Star3", "Star4")
 # change a column's type.
 RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])
 
+BRONZE_SCHEMA = T.StructType(
+    [
+        T.StructField("load_id", T.LongType(), True),
+        T.StructField("pos", T.LongType(), True),
+        T.StructField("result", RECORD_SCHEMA, True),
+    ]
+)
+
 LANDING_SCHEMA = T.StructType(
     [
         T.StructField("landing_id", T.LongType(), True),

@@ -17,6 +17,8 @@ each micro-batch is parsed as it arrives, whatever its order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,15 +85,19 @@ def daily_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the daily counts; each micro-batch writes a complete snapshot."""
-    spark = stream.sparkSession
-    fs = FileSystem(spark)
+def start_snapshots(
+    table: DataFrame, out: str, checkpoint: str, available_now: bool = True, derive: Callable[[DataFrame], DataFrame] | None = None
+) -> StreamingQuery:
+    """Maintain a streaming aggregation as numbered snapshots, one complete one per micro-batch.
+
+    With ``derive``, the snapshots hold what it makes of the aggregation's rows.
+    """
+    fs = FileSystem(table.sparkSession)
     made: list[str] = []
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         path = f"{out}/{SNAPSHOTS}/{batch_id:020d}"
-        batch.write.mode("overwrite").parquet(path)
+        (derive(batch) if derive else batch).write.mode("overwrite").parquet(path)
         if not fs.exists(f"{path}/{MARKER}"):
             fs.touch(f"{path}/{MARKER}")
         if path not in made:
@@ -101,26 +107,31 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, available_n
         while len(made) > 2:
             fs.delete(made.pop(0))
 
-    writer = (
-        daily_counts(stream)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_snapshot)
-    )
+    writer = table.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_snapshot)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete snapshot of the daily counts."""
+def read_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The newest complete snapshot under ``out``; an empty table of ``schema`` before the first."""
     fs = FileSystem(spark)
     snaps = sorted(fs.list_dirs(f"{out}/{SNAPSHOTS}"))
     done = [s for s in snaps if fs.exists(f"{out}/{SNAPSHOTS}/{s}/{MARKER}")]
     if not done:
-        return spark.createDataFrame([], "source string, day date, landings bigint, good_landings bigint, records bigint")
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{out}/{SNAPSHOTS}/{done[-1]}")
 
 
+def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the daily counts; each micro-batch writes a complete snapshot."""
+    return start_snapshots(daily_counts(stream), out, checkpoint, available_now)
+
+
+def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete snapshot of the daily counts."""
+    return read_snapshot(spark, out, "source string, day date, landings bigint, good_landings bigint, records bigint")
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for available-now queries to finish, raising any query's failure."""
     for q in queries if isinstance(queries, list) else [queries]:

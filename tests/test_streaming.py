@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.schemas import BRONZE_SCHEMA
 from reelhouse.sources.landings import landing_record_counts, records_from_landings
 from reelhouse.sources.tables import read_table
+from reelhouse.streaming import genres as G
 from reelhouse.streaming import landings as S
 
 
@@ -77,3 +79,29 @@ def test_daily_counts_restart(spark, tmp_path, landing_files):
     # Each of the two runs keeps at most its two newest snapshots.
     snapshots = [d for d in os.listdir(os.path.join(out, S.SNAPSHOTS)) if not d.startswith(".")]
     assert 1 <= len(snapshots) <= 4
+
+
+def test_genre_metrics_end_the_same_in_any_order_of_loads(spark, tmp_path, data_root):
+    """Loads arrive in three runs of the stream, newest first or oldest first, and films change genre between them."""
+    folder = os.path.join(data_root, "sf0.001")
+    records, films = read_table(spark, folder, "media_records"), read_table(spark, folder, "record_films")
+    expected = rows(G.metrics_of_listings(G.current_listings(records, films)))
+    loads = sorted(r[0] for r in records.select("load_id").distinct().collect())
+    third = len(loads) // 3
+    parts = [records.where(F.col("load_id").isin(p)) for p in (loads[:third], loads[third : 2 * third], loads[2 * third :])]
+    for name, order in (("late", [2, 0, 1]), ("in_order", [0, 1, 2])):
+        src, out, ck = (str(tmp_path / name / part) for part in ("landed", "out", "ck"))
+        for part in order:
+            parts[part].coalesce(1).write.mode("append").parquet(src)
+            S.run_to_end(G.start_genre_metrics(G.read_record_stream(spark, src, "*.parquet", 1), films, out, ck))
+        assert rows(G.read_genre_metrics(spark, out)) == expected
+
+
+def test_genres_of_older_listings_leave_the_metrics(spark):
+    """Listings made up for the test: film 1 changes genre, film 2 repeats one, film 3 has none."""
+    blank = dict.fromkeys(BRONZE_SCHEMA["result"].dataType.fieldNames())
+    listed = [(1, 0, 1, "Drama, War", "90 min"), (2, 3, 1, "Comedy", "100 min"), (2, 1, 2, "War, War", "junk"), (3, 1, 2, "Comedy, Comedy", None), (3, 2, 3, None, "1 min")]
+    records = spark.createDataFrame([(load, pos, {**blank, "Genre": g, "Runtime": r}) for load, pos, _, g, r in listed], BRONZE_SCHEMA)
+    films = spark.createDataFrame([(load, pos, film) for load, pos, film, _, _ in listed], "load_id long, pos long, film_id long")
+    found = G.metrics_of_listings(G.current_listings(records, films)).collect()
+    assert [(r["genre"], r["mean_runtime_minutes"], r["genre_count_in_dataset"]) for r in found] == [("Comedy", 100, 2)]
