@@ -5,14 +5,16 @@ columns, notices, adverts, reader comments and page headers and footers, told
 by their tag, role or class) are left out first, unless they turn out to be
 wrappers: they hold the page's only article or most of its text. Every paragraph then passes
 points for its length and commas to the elements around it, discounted by the
-share of its text inside links, fewer points with each level. The container
+share of its text inside links and halved with each level. The container
 with the most points wins; siblings with a good part of its points belong to
-it, and the article or main element around it is taken whole.
+it, but for links that stand outside any paragraph. The article or main element
+around it is taken whole.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -89,6 +91,8 @@ class _Page:
         self.tags, self.parents, self.blocks = ["#page"], [-1], []  # blocks: (element, text, characters in links)
         self._open, self._hidden, self._links, self._articles = [0], 0, 0, 0
         self._left: list[bool] = [False]
+        self._owners = [0]  # the innermost block element at each open element
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         html, at = _HIDDEN.sub(" ", html), 0
@@ -114,17 +118,20 @@ class _Page:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
             if text:
-                owner = next(i for i in reversed(self._open) if self.tags[i] in BLOCKS or i == 0)
-                self.blocks.append((owner, text, min(self._linked, len(text))))
+                self.blocks.append((self._owners[-1], text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
     def _pop(self) -> None:
         tag = self.tags[self._open.pop()]
+        self._owners.pop()
+        self._open_tags[tag] -= 1
         self._hidden -= self._left.pop()
         self._links -= tag == "a"
         self._articles -= tag in ("article", "main")
 
     def _close(self, tags: set[str], within: set[str] | frozenset[str]) -> None:
+        if not any(self._open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
             if tag in tags:
@@ -151,7 +158,9 @@ class _Page:
         self.sizes.append(0)
         self.tags.append(tag)
         self.parents.append(self._open[-1])
-        self._open.append(len(self.tags) - 1)
+        self._open.append(number)
+        self._owners.append(number if tag in BLOCKS else self._owners[-1])
+        self._open_tags[tag] += 1
         self._left.append(left)
         self._hidden += left
         self._links += tag == "a"
@@ -164,7 +173,6 @@ class _Page:
         else:
             self._close({tag}, BLOCKS)
 
-
     def wrappers(self) -> frozenset[int]:
         """Elements that were left out but hold the only article, or most of the text, of the page."""
         if not self.left_out:
@@ -198,10 +206,9 @@ def main_text(html: str | None, sibling_share: float = 0.2) -> str:
     points = [0.0] * len(tags)
     for owner, text, linked in blocks:
         worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        element, level = (parents[owner] if tags[owner] in PARAGRAPHS else owner), 1
-        while element >= 0:
-            points[element] += worth / level
-            element, level = parents[element], level + 1
+        points[parents[owner] if tags[owner] in PARAGRAPHS else owner] += worth
+    for i in range(len(tags) - 1, 0, -1):  # children come after their parents
+        points[parents[i]] += points[i] / 2
     best = max(range(len(tags)), key=lambda i: (points[i], i))
     around = best
     while around > 0 and tags[around] not in ("article", "main"):
@@ -212,6 +219,7 @@ def main_text(html: str | None, sibling_share: float = 0.2) -> str:
         same = [i for i, parent in enumerate(parents) if parent == parents[best]]
         kept = {i for i in same if i == best or points[i] >= sibling_share * points[best]}
         kept |= {owner for owner, text, linked in blocks if parents[owner] == parents[best] and len(text) > 80 and 4 * linked < len(text)}
+        blocks = [b for b in blocks if tags[b[0]] in PARAGRAPHS or 2 * b[2] <= len(b[1])]  # bare links are a menu
     inside = [i in kept for i in range(len(tags))]
     for i in range(1, len(tags)):  # parents come before their children
         inside[i] = inside[i] or inside[parents[i]]
