@@ -8,7 +8,9 @@ with the highest quotient target / (2 x blocks so far + 1), which gives whole
 numbers of blocks that stay proportional from the first output shard to the
 last. Each source's documents are put in a seeded order, and its blocks are
 read off that order from the start, around again where it has more blocks than
-words.
+words. The quotas cut that run into output shards: the words of its first
+shard's blocks come first, then those of the second, so that each shard alone
+holds the sources in the proportions of the whole mix.
 
 Only the table of sources (one row each) and a few blocks of each source are
 ever ordered as a whole; the others are won by division. A document's place in its source is the sum of hash
@@ -90,6 +92,40 @@ def shard_quotas(targets: DataFrame, shards: int = SHARDS, blocks: int | None =
     return won.select("place", (F.col("end") - 1).alias("shard"), quota.alias("quota")).where("quota > 0")
 
 
+def _shard_ends(quotas: str, block: Column) -> Column:
+    """The word of a source's run at which each output shard ends, from its ``(shard, quota)`` pairs."""
+
+    def end(shard: Column) -> Column:
+        upto = F.filter(quotas, lambda q: q["shard"] <= shard)
+        return F.round(F.aggregate(upto, F.lit(0).cast("long"), lambda n, q: n + q["quota"]) * block).cast("long")
+
+    return F.transform(F.sequence(F.lit(0), F.lit(SHARDS - 1)), end)
+
+
+def _cuts_of_bucket(repeats: int) -> Column:
+    """For each pass over a source, the shard in which a bucket starts and the shard ends inside it."""
+
+    def cuts(round_: Column) -> Column:
+        first = F.col("__before") + round_ * F.col("source_size")
+        return F.struct(
+            F.size(F.filter("__ends", lambda e: e <= first)).alias("shard"),
+            F.filter("__ends", lambda e: (e > first) & (e < first + F.col("bucket_size"))).alias("ends"),
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), cuts)
+
+
+def _shards_of_copies(start: Column) -> Column:
+    """The shard of each copy of a document whose first word stands at ``start`` in its source."""
+
+    def shard(round_: Column) -> Column:
+        cuts, at = F.get("__cuts", round_.cast("int")), start + round_ * F.col("source_size")
+        return cuts["shard"] + F.size(F.filter(cuts["ends"], lambda e: e <= at))
+
+    copies = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)
+    return F.when(F.col("copies") > 0, F.transform(copies, shard)).otherwise(F.array().cast("array<int>"))
+
+
 def mix(
     docs: DataFrame,
     size: Column | None = None,
@@ -97,18 +133,18 @@ def mix(
     repeats: int = REPEATS,
     seed: int = 11,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``taken`` and ``copies`` to every row of ``docs``.
+    """Add ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``shards`` to every row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``source``; ``size`` is its word count unless
     given. ``taken`` counts the document's words in the mix, repeats included,
     and never exceeds ``repeats`` times its size. ``copies`` is the same in
-    whole documents, the one on the edge of the last block rounded. Reruns give
-    the same mix for the same rows. A null source is a source; a null or empty
+    whole documents, the one on the edge of the last block rounded; ``shards``
+    names the output shard of each copy. Reruns give the same mix for the same rows. A null source is a source; a null or empty
     text has size 0 and nothing is taken from it; repeated rows count each;
     an empty table gives an empty result. Existing columns of the added names
     are replaced; others pass unchanged.
     """
-    added = ["size", "source_size", "target", "taken", "copies"]
+    added = ["size", "source_size", "target", "taken", "copies", "shards"]
     bits = max(4, math.ceil(math.log2(4 * shuffle_partitions(docs.sparkSession))))
     rows = (
         docs.withColumn("size", word_count("text") if size is None else size.cast("long"))
@@ -120,7 +156,9 @@ def mix(
     buckets = rows.groupBy("__key", "source", "__bucket").agg(F.sum("size").alias("bucket_size"))
     sizes = buckets.groupBy("__key", "source").agg(F.sum("bucket_size").alias("source_size"))
     targets = source_targets(sizes.select("source", "source_size"), weights, repeats)
-    quotas = shard_quotas(targets).groupBy("place").agg(F.sum("quota").alias("blocks"))
+    quotas = shard_quotas(targets).groupBy("place").agg(
+        F.sum("quota").alias("blocks"), F.collect_list(F.struct("shard", "quota")).alias("quotas")
+    )
     everything = Window.partitionBy()
     block = F.sum("source_size").over(everything) / F.sum("blocks").over(everything)
     budget = F.least(F.round(F.coalesce("blocks", F.lit(0)) * F.col("block")).cast("long"), repeats * F.col("source_size"))
@@ -132,12 +170,18 @@ def mix(
             F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("__key"),
             "source_size",
             "target",
+            _shard_ends("quotas", F.col("block")).alias("__ends"),
             F.when(F.col("source_size") > 0, F.floor(F.col("budget") / F.col("source_size"))).otherwise(0).alias("__passes"),
             F.when(F.col("source_size") > 0, F.col("budget") % F.col("source_size")).otherwise(0).alias("__rest"),
         )
     )
     before = F.sum("bucket_size").over(Window.partitionBy("__key").orderBy("__bucket")) - F.col("bucket_size")
-    places = buckets.select("__key", "__bucket", before.alias("__before")).join(drawn, "__key")
+    places = (
+        buckets.select("__key", "__bucket", "bucket_size", before.alias("__before"))
+        .join(drawn, "__key")
+        .withColumn("__cuts", _cuts_of_bucket(repeats))
+        .drop("__ends", "bucket_size")
+    )
 
     inside = Window.partitionBy("__key", "__bucket").orderBy("__order", "doc_id", "size")
     running = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
@@ -148,5 +192,6 @@ def mix(
         .join(places, ["__key", "__bucket"])
         .withColumn("taken", F.col("__passes") * F.col("size") + part)
         .withColumn("copies", F.when(F.col("size") > 0, F.col("__passes") + (2 * part >= F.col("size")).cast("long")).otherwise(0))
+        .withColumn("shards", _shards_of_copies(start))
         .select(*[c for c in docs.columns if c not in added], *added)
     )

@@ -103,7 +103,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix takes whose sources weigh 1, 2, 3 in turn."""
     docs = read_table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
-    return mixing.mix(sized, F.col("size")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return mixing.mix(sized, F.col("size")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "shards")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
