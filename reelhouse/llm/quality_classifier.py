@@ -5,14 +5,19 @@ unbiased risk of positive-unlabelled learning: the loss on positives weighed
 by the class prior, plus what the unlabelled documents lose as negatives after
 the positives' part is taken out, which is never let below zero.
 
-The class prior is estimated from the same samples. A first classifier tells
-positives from unlabelled documents; over its thresholds, the share of
-unlabelled documents above one divided by the share of positives above it is
-smallest where only positives are left, and is the prior there.
+The class prior is estimated first. A first classifier tells positives from
+unlabelled documents; over its thresholds, the share of unlabelled documents
+above one divided by the share of positives above it is smallest where only
+positives are left, and is the prior there.
+
+All documents are the unlabelled ones. Their statistics are stored once, and
+every step of the fit reads sums over them that Spark adds up; with the
+logistic loss the risk is convex, so a few Newton steps are enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +26,16 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.arrow import map_batches
 from reelhouse.llm.statistics import FEATURES, feature_rows, sampled_features
+from reelhouse.sources.work import materialize, work_scope
 
-# Trusted positives and unlabelled documents the classifier is fitted on, at most each.
-SAMPLE_ROWS = 20_000
-STEPS = 1_500
+# Trusted positives the classifier is fitted on, at most.
+POSITIVE_ROWS = 20_000
+# Passes over the unlabelled statistics for each of the two classifiers, at most.
+PASSES = 15
+RIDGE = 1e-3
+
+# The sum over all unlabelled rows of a function that turns a block of them into one vector.
+Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass
@@ -50,56 +61,101 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def _descend(gradient, width: int, steps: int = STEPS, rate: float = 0.05) -> np.ndarray:
-    """Adam from zero weights."""
-    w, m, v = np.zeros(width), np.zeros(width), np.zeros(width)
-    for t in range(1, steps + 1):
-        g = gradient(w) + 1e-3 * np.r_[0, w[1:]]
-        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-    return w
-
+def _minimise(total: Total, model: Classifier, positive: np.ndarray, prior: float | None) -> np.ndarray:
+    """Weights of the least risk, by Newton's method; a step that raises the risk is halved.
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least_share: float = 0.8) -> float:
-    """The share of positives among ``unlabelled`` scores, from thresholds that keep ``least_share`` of the positives."""
+    Without ``prior`` positives are told from unlabelled rows, both weighing the same.
+    With it the risk is the unbiased one, and a step that takes its negative part below zero is halved too.
+    """
+    p = model.inputs(positive)
+    width = p.shape[1]
+    ridge = RIDGE * np.diag(np.r_[0.0, np.ones(width - 1)])
+
+    def sums(w):
+        def of_rows(rows):
+            u = model.inputs(rows)
+            z = u @ w
+            s = _sigmoid(z)
+            return np.concatenate([[len(u), np.logaddexp(0, z).sum()], s @ u, ((u * (s * (1 - s))[:, None]).T @ u).ravel()])
+
+        found = total(of_rows)
+        return found[1:] / found[0]
+
+    kept, least, step = np.zeros(width), np.inf, np.zeros(width)
+    for _ in range(PASSES):
+        w = kept - step
+        found, zp = sums(w), p @ w
+        loss, slope, curve = found[0], found[1 : 1 + width], found[1 + width :].reshape(width, width)
+        if prior is None:
+            sp = _sigmoid(zp)
+            risk, allowed = loss + np.logaddexp(0, -zp).mean(), True
+            slope = slope - (1 - sp) @ p / len(p)
+            curve = curve + (p * (sp * (1 - sp))[:, None]).T @ p / len(p)
+        else:
+            risk, allowed = loss - prior * zp.mean(), loss >= prior * np.logaddexp(0, zp).mean()
+            slope = slope - prior * p.mean(axis=0)
+        risk += w @ ridge @ w / 2
+        if not allowed or risk > least:
+            step = step / 2
+            continue
+        kept, least = w, risk
+        slope = slope + ridge @ w
+        step = np.linalg.solve(curve + ridge + 1e-9 * np.eye(width), slope)
+        if slope @ step < 1e-6:
+            break
+    return kept
+
+
+def estimate_prior(positive: np.ndarray, share_above: Callable[[np.ndarray], np.ndarray], least_share: float = 0.8) -> float:
+    """The share of positives among unlabelled rows, from thresholds that keep ``least_share`` of the ``positive`` scores.
+
+    ``share_above`` gives the share of unlabelled scores from each threshold on.
+    """
     thresholds = np.quantile(positive, np.linspace(0, 1 - least_share, 101))
     above_p = 1 - np.searchsorted(np.sort(positive), thresholds) / len(positive)
-    above_u = 1 - np.searchsorted(np.sort(unlabelled), thresholds) / len(unlabelled)
-    return float(np.clip((above_u / above_p).min(), 0.01, 0.99))
+    return float(np.clip((share_above(thresholds) / above_p).min(), 0.01, 0.99))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray) -> Classifier:
-    """Estimate the prior, then minimise the non-negative risk."""
-    width = unlabelled.shape[1]
+def fit_from_sums(positive: np.ndarray, total: Total) -> Classifier:
+    """Estimate the prior, then minimise the non-negative risk, from ``positive`` rows and sums over unlabelled ones."""
+    width = positive.shape[1]
     model = Classifier(np.zeros(width), np.ones(width), np.zeros(1 + width + width * (width + 1) // 2), 0.5)
-    if not len(positive) or not len(unlabelled):
+    moments = total(lambda rows: np.concatenate([[len(rows)], rows.sum(axis=0), (rows**2).sum(axis=0)])) if len(positive) else []
+    if not len(moments) or not moments[0]:
         return model
-    model.centre, model.spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-6
-    p, u = model.inputs(positive), model.inputs(unlabelled)
+    count, model.centre = moments[0], moments[1 : 1 + width] / moments[0]
+    model.spread = np.sqrt(np.maximum(moments[1 + width :] / count - model.centre**2, 0)) + 1e-6
+    first = _minimise(total, model, positive, None)
 
-    def apart(w):
-        return (-(1 - _sigmoid(p @ w)) @ p / len(p) + _sigmoid(u @ w) @ u / len(u)) / 2
+    def share_above(thresholds):
+        return total(lambda rows: len(rows) - np.searchsorted(np.sort(model.inputs(rows) @ first), thresholds).astype(float)) / count
 
-    first = _descend(apart, p.shape[1], steps=STEPS // 3)
-    model.prior = estimate_prior(p @ first, u @ first)
+    model.prior = estimate_prior(model.inputs(positive) @ first, share_above)
+    model.weights = _minimise(total, model, positive, model.prior)
+    return model
 
-    def risk(w):
-        zp, zu = p @ w, u @ w
-        sp, su = _sigmoid(zp), _sigmoid(zu)
-        as_negative = su @ u / len(u) - model.prior * (sp @ p) / len(p)
-        if np.logaddexp(0, zu).mean() - model.prior * np.logaddexp(0, zp).mean() < 0:
-            return -as_negative  # step back until the negative part is a risk again
-        return -model.prior * ((1 - sp) @ p) / len(p) + as_negative
 
-    model.weights = _descend(risk, p.shape[1])
-    return model
+def fit(positive: np.ndarray, unlabelled: np.ndarray) -> Classifier:
+    """The same from rows in memory."""
+    return fit_from_sums(positive, lambda of_rows: of_rows(unlabelled))
+
+
+def fit_quality(docs: DataFrame, trusted: DataFrame, positive_rows: int = POSITIVE_ROWS) -> Classifier:
+    """Fit on the documents named in ``trusted`` (``doc_id``), ``positive_rows`` of them at most, and on all documents as unlabelled ones."""
+    positive, _ = sampled_features(docs, trusted.select("doc_id", F.lit(1).alias("mark")), positive_rows)
+    with work_scope(docs.sparkSession):
+        texts = docs.select(F.col("text").alias("__text"))
+        rows = materialize(map_batches(texts, lambda b: [list(feature_rows(b.column(0).to_pylist()))], "features array<double>"))
+
+        def total(of_rows):
+            def summed(batch):
+                found = of_rows(batch.column(0).flatten().to_numpy().reshape(-1, len(FEATURES)))
+                return [np.arange(len(found)), found]
 
+            sums = map_batches(rows, summed, "place int, value double", rows=10_000).groupBy("place").agg(F.sum("value").alias("value"))
+            return np.array([r["value"] for r in sorted(sums.collect())])
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Classifier:
-    """Fit on the documents named in ``trusted`` (``doc_id``) and on documents of any kind, ``sample_rows`` of each at most."""
-    positive, _ = sampled_features(docs, trusted.select("doc_id", F.lit(1).alias("mark")), sample_rows)
-    unlabelled, _ = sampled_features(docs, docs.select("doc_id", F.lit(0).alias("mark")), sample_rows)
-    return fit(positive, unlabelled)
+        return fit_from_sums(positive, total)
 
 
 def score(docs: DataFrame, model: Classifier, key: str = "doc_id", text: str = "text") -> DataFrame:
