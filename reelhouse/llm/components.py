@@ -4,8 +4,9 @@ Both steps replace edges by edges to the smallest node of a neighbourhood:
 large-star links a node's larger neighbours to it, small-star the node itself
 and its smaller neighbours. When neither changes the edges, every node is
 linked to the smallest node of its component. A node's neighbours are never
-gathered: the smallest one is aggregated and joined back, so a node with a
-third of all edges is spread over tasks. Each round is written to the shared
+gathered: the smallest one is aggregated, spread anew and joined back. A join
+right after the aggregate would keep its partitions, and then Spark could not
+split a node with a third of all edges over tasks. Each round is written to the shared
 folder, so a lost executor repeats a round at most.
 """
 
@@ -14,17 +15,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import shuffle_partitions
 from reelhouse.sources.work import materialize
 
 
+def _least(edges: DataFrame) -> DataFrame:
+    """``a`` and ``m``, its smallest neighbour, in partitions that a join on ``a`` has to shuffle."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    return least.repartition(shuffle_partitions(edges.sparkSession), F.xxhash64("a"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = _least(both).select("a", F.least("a", "m").alias("m"))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = _least(edges)
     moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b")))
 
