@@ -2,8 +2,7 @@
 
 One model is estimated from documents marked toxic and one from ordinary
 ones. A word counts by its contexts, the Kneser-Ney continuation count: how
-many different words precede it, taking one (the lowest hash) from each
-document, so neither copies of a document nor one long document inflate it.
+many different words precede it, so copies of a document do not inflate it.
 Counts are discounted by Kneser-Ney's three discounts, and what both classes
 free is shared out by a backoff to the word's beginning: first the other words
 with the same six letters, then those with the same four, then all words. Rare
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
@@ -52,15 +52,9 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def contexts(text: str | None) -> dict[str, int]:
-    """One context of each different word: the lowest hash among the words before it."""
-    found: dict[str, int] = {}
-    before = 0
-    for word in words(text):
-        if found.get(word, 1 << 32) > before:
-            found[word] = before
-        before = zlib.crc32(word.encode())
-    return found
+def contexts(found: list[str]) -> set[tuple[str, int]]:
+    """Each different word with the hash of each different word before it; the first word has the context 0."""
+    return set(zip(found, [0, *[zlib.crc32(w.encode()) for w in found[:-1]]]))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -109,15 +103,15 @@ class ToxicityModel:
             counts[~held] = [more.get(k, (0, 0)) for k in keys[~held].tolist()]
         return counts
 
-    def ratios(self, counts: np.ndarray, mark: int | None = None) -> np.ndarray:
+    def ratios(self, counts: np.ndarray, mark: int | None = None, less: np.ndarray | int = 0) -> np.ndarray:
         """Log-likelihood ratio of each word, from the contexts of itself and of its beginnings.
 
-        A beginning counts the words that no longer sequence covers. ``mark``
-        takes one document of that class out of the words' own contexts.
+        A beginning counts the words that no longer sequence covers. ``less``
+        contexts of class ``mark`` are taken out of the words' own.
         """
         own = counts - np.concatenate([np.zeros_like(counts[:1]), counts[:-1]])
         if mark is not None:
-            own[0, :, 1 - mark] = np.maximum(own[0, :, 1 - mark] - 1, 0)
+            own[0, :, 1 - mark] = np.maximum(own[0, :, 1 - mark] - less, 0)
         share = np.full(counts.shape[1], self.toxic_share)
         for toxic, ordinary in reversed(np.moveaxis(own, 2, 1)):
             taken = [d[np.minimum(n, 3).astype(int)] for d, n in zip(self.discounts, (toxic, ordinary))]
@@ -138,11 +132,18 @@ class ToxicityModel:
         if not place:
             return out
         counts = self.look_up(sequence_keys(list(place)), more or {})
-        ratios = {m: self.ratios(counts, m) for m in set(marks or [None])}
+        ratios = self.ratios(counts) if marks is None else None
         for row, found, mark in zip(out, split, marks or [None] * len(split)):
             if not found:
                 continue
-            per_word = ratios[mark][[place[w] for w in found]]
+            at = np.array([place[w] for w in found])
+            if ratios is None:
+                own = Counter(place[w] for w, _ in contexts(found))
+                different = np.array(sorted(own))
+                without = self.ratios(counts[:, different], mark, np.array([own[i] for i in different.tolist()]))
+                per_word = without[np.searchsorted(different, at)]
+            else:
+                per_word = ratios[at]
             run = np.cumsum(np.r_[0.0, per_word])
             size = min(WINDOW, len(per_word))
             top = np.sort(np.partition(per_word, -2)[-2:]) if len(per_word) > 1 else np.r_[0.0, per_word]
@@ -187,7 +188,7 @@ def count_contexts(marked: DataFrame) -> DataFrame:
         pairs = {
             (mark, word, context)
             for mark, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for word, context in contexts(text).items()
+            for word, context in contexts(words(text))
         }
         return list(zip(*pairs)) or [[], [], []]
 
