@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse import catalogue
 from reelhouse.schemas import BRONZE_SCHEMA
 from reelhouse.sources.landings import landing_record_counts, records_from_landings
 from reelhouse.sources.tables import read_table
@@ -105,3 +106,17 @@ def test_genres_of_older_listings_leave_the_metrics(spark):
     films = spark.createDataFrame([(load, pos, film) for load, pos, film, _, _ in listed], "load_id long, pos long, film_id long")
     found = G.metrics_of_listings(G.current_listings(records, films)).collect()
     assert [(r["genre"], r["mean_runtime_minutes"], r["genre_count_in_dataset"]) for r in found] == [("Comedy", 100, 2)]
+
+
+def test_streams_read_tables_stored_as_folders_of_files(spark, tmp_path, data_root):
+    source, folder = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    for name in ("payload_landings", "media_records", "record_films"):
+        read_table(spark, source, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for query in (
+        catalogue.stream_ingest_payloads,
+        catalogue.stream_audit_log,
+        catalogue.stream_daily_landing_counts,
+        catalogue.live_genre_metrics,
+    ):
+        expected = rows(query(spark, source))
+        assert expected and rows(query(spark, folder)) == expected
