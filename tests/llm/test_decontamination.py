@@ -71,3 +71,11 @@ def test_hits_of_whole_tables(spark, data_root, scale):
     ]
     assert found == sorted(want, key=str)
     assert any(r[5] for r in found)
+
+
+def test_words_are_parted_by_every_other_ascii_character_without_a_regular_expression(spark):
+    texts = [f"Ab{chr(c)}yZ{chr(c)}" for c in (*range(128), 0x80, 0xC9, 0x2003, 0x1F600)] + ["", " ", None]
+    words = decontamination.words_of("text")
+    assert "regexp" not in str(words)
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", words.alias("words")).collect()
+    assert [r["words"] for r in found] == [_words(r["text"]) for r in found]
