@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from reelhouse import catalogue
 from reelhouse.plans import refresh
+from reelhouse.plans.bronze import flatten_records
 from reelhouse.schemas import AUDIT_SCHEMA
 from reelhouse.sources.tables import read_table
 from reelhouse.sources.warehouse import CheckFailed, Warehouse
+from reelhouse.sources.work import work_scope
 
 
 def test_failed_check_keeps_previous_run(spark, tmp_path):
@@ -276,3 +278,12 @@ def test_rows_added_to_the_given_log_appear_later(spark, tmp_path):
     wh.append_audit("job", 6)
     found = sorted((r.load_id, r.source, r.row_count) for r in wh.audit_log().collect())
     assert found == [(1, "feed", 1), (2, "feed", 2), (3, "job", 5), (7, "feed", 7), (8, "job", 6)]
+
+
+def test_a_refresh_stores_its_tables_compressed(spark, tmp_path, data_root):
+    records = read_table(spark, os.path.join(data_root, "sf0.001"), "media_records")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with wh.publishing() as stage, work_scope(spark) as created:
+        silver = refresh.build_silver(stage("silver"), flatten_records(records))
+        work = [spark.read.parquet(path) for path in created]
+        assert all(f.endswith(".zstd.parquet") for df in (*work, *silver.values()) for f in df.inputFiles())
