@@ -280,10 +280,11 @@ def test_rows_added_to_the_given_log_appear_later(spark, tmp_path):
     assert found == [(1, "feed", 1), (2, "feed", 2), (3, "job", 5), (7, "feed", 7), (8, "job", 6)]
 
 
-def test_a_refresh_stores_its_tables_compressed(spark, tmp_path, data_root):
+def test_a_refresh_stores_its_numbered_records_once_and_its_tables_compressed(spark, tmp_path, data_root):
     records = read_table(spark, os.path.join(data_root, "sf0.001"), "media_records")
     wh = Warehouse(spark, str(tmp_path / "wh"))
     with wh.publishing() as stage, work_scope(spark) as created:
         silver = refresh.build_silver(stage("silver"), flatten_records(records))
         work = [spark.read.parquet(path) for path in created]
+        assert sum("Overview" in df.columns for df in work) == 1
         assert all(f.endswith(".zstd.parquet") for df in (*work, *silver.values()) for f in df.inputFiles())
